@@ -143,3 +143,23 @@ def repository_summary(spark: SparkSession, source) -> DataFrame:
                     "last_commit",
                     F.coalesce("files", zero).alias("files"),
                     "main_lang"))
+
+
+REPOSITORY_SUMMARY_SQL = """
+WITH repos AS (SELECT repository_id, bool_and(is_fork) AS is_fork FROM repositories GROUP BY 1),
+r AS (SELECT repository_id, count(*) AS refs FROM refs GROUP BY 1),
+m AS (SELECT * FROM commits WHERE reference_name = 'refs/heads/master'
+        AND repository_id IN (SELECT repository_id FROM repositories)),
+c AS (SELECT repository_id, count(DISTINCT hash) AS commits,
+             count(DISTINCT lower(trim(author_email))) AS authors, max(committer_date) AS last_commit
+      FROM m GROUP BY 1),
+latest AS (SELECT repository_id, min(hash) AS commit_hash FROM m WHERE "index" = 0 GROUP BY 1),
+f AS (SELECT t.* FROM tree_entries t JOIN latest l
+      ON t.repository_id = l.repository_id AND t.commit_hash = l.commit_hash),
+nf AS (SELECT repository_id, count(*) AS files FROM f GROUP BY 1),
+pl AS (SELECT repository_id, lang, count(*) AS n FROM f WHERE lang IS NOT NULL GROUP BY 1, 2),
+ml AS (SELECT repository_id, first(lang ORDER BY n DESC, lang) AS main_lang FROM pl GROUP BY 1)
+SELECT repos.repository_id, repos.is_fork, coalesce(r.refs, 0) AS refs, coalesce(c.commits, 0) AS commits,
+       coalesce(c.authors, 0) AS authors, c.last_commit, coalesce(nf.files, 0) AS files, ml.main_lang
+FROM repos LEFT JOIN r USING (repository_id) LEFT JOIN c USING (repository_id)
+LEFT JOIN nf USING (repository_id) LEFT JOIN ml USING (repository_id)"""
