@@ -77,3 +77,22 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     test = predictions.filter(F.col("split") == "held_out")
     return test.agg(F.avg((F.col("lang") == F.col("predicted_lang")).cast("double")).alias("accuracy"),
                     F.count(F.lit(1)).alias("files"))
+
+
+def language_lookup_agreement(spark: SparkSession, source, held_out_percent: int = 20) -> DataFrame:
+    """How well a file-name lookup reproduces the source's labels.
+
+    The lookup is learnt from the training share of labelled files and
+    applied to the held-out share; per label: files, files the lookup labels
+    the same, and files it cannot label.
+    """
+    from codetrail.operators.languages import classify_languages, learn_lookup
+    h = History.of(spark, source)
+    files = h.tree_entries.select("path", "blob_id", "lang").distinct()
+    labelled = files.filter(F.col("lang").isNotNull())
+    by_name, by_ext = learn_lookup(labelled.filter(~held_out(percent=held_out_percent)))
+    scored = classify_languages(labelled.filter(held_out(percent=held_out_percent)), by_name, by_ext)
+    return (scored.groupBy("lang")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count(F.when(F.col("predicted_lang") == F.col("lang"), 1)).alias("agreeing"),
+                 F.count(F.when(F.col("predicted_lang").isNull(), 1)).alias("unlabelled")))
