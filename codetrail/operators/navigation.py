@@ -75,8 +75,11 @@ def main_files(h: History, main: str = MAIN_BRANCH, url_only: bool = True) -> Da
     """Files at the latest main-branch commit of every repository having a URL.
 
     Columns repository_id, commit_hash, path, blob_id, lang; one row per
-    (repository_id, path).
+    (repository_id, path).  A materialised set carried by ``h`` is used for
+    the default branch and URL filter.
     """
+    if h.main_files is not None and main == MAIN_BRANCH and url_only:
+        return h.main_files.select("repository_id", "commit_hash", "path", "blob_id", "lang")
     return (files_at(h, latest_commits(h, main, url_only))
             .select("repository_id", "commit_hash", "path", "blob_id", "lang"))
 
@@ -93,6 +96,8 @@ def head_files(h: History, head: str = HEAD) -> DataFrame:
     (repository_id, commit_hash, path).  The choice is an aggregate, so a blob
     shared by a third of all trees is still combined map-side first.
     """
+    if h.head_files is not None and head == HEAD:
+        return h.head_files.select("repository_id", "commit_hash", "path", "blob_id", "lang")
     entries = files_at(h, latest_commits(h, head, url_only=False))
     first = F.min(F.struct("repository_id", "commit_hash", "path", "lang")).alias("e")
     return (entries.groupBy("blob_id").agg(first)

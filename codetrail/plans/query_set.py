@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from codetrail.operators import navigation as nav
 from codetrail.plans import activity, databases, files, languages, licenses, references, syntax
 from codetrail.session import shared_dir
 from codetrail.sources import files as fs
@@ -71,15 +72,30 @@ def default_output(spark: SparkSession, source) -> str:
     return f"{shared_dir(spark)}/run_query_set/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
+def _materialise(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    if not fs.is_complete(spark, folder):
+        df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _with_shared_file_sets(spark: SparkSession, h: History, out: str) -> History:
+    """Write the latest main-branch files and the HEAD files once; almost every
+    query starts from one of them, and deriving them scans all tree entries."""
+    main = _materialise(spark, nav.main_files(h), f"{out}/_main_files")
+    head = _materialise(spark, nav.head_files(h), f"{out}/_head_files")
+    return h.with_file_sets(main_files=main, head_files=head)
+
+
 def run_query_set(spark: SparkSession, source, out: str | None = None,
                   query_set=QUERY_SET) -> DataFrame:
     """Run every query with its defaults; write ``<out>/<query>`` and a summary.
 
-    The tables are loaded once and shared by all queries; each query is one
-    Spark job whose result is written straight from the executors.
+    The tables are loaded once, the two file sets most queries start from are
+    written once and shared, and each query is one Spark job whose result is
+    written straight from the executors.
     """
     out = (out or default_output(spark, source)).rstrip("/")
-    h = History.of(spark, source)
+    h = _with_shared_file_sets(spark, History.of(spark, source), out)
     counts = []
     for name, query in query_set:
         folder = f"{out}/{name}"

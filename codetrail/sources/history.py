@@ -8,7 +8,7 @@ prunes columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,12 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 @dataclass(frozen=True)
 class History:
-    """DataFrames of one collection of repositories."""
+    """DataFrames of one collection of repositories.
+
+    ``main_files`` and ``head_files`` may hold already materialised file sets
+    (see :func:`codetrail.operators.navigation.main_files`); queries then read
+    them instead of deriving them again from the full tree_entries table.
+    """
 
     repositories: DataFrame
     refs: DataFrame
@@ -53,6 +58,8 @@ class History:
     tree_entries: DataFrame
     blobs: DataFrame
     nodes: DataFrame
+    main_files: DataFrame | None = field(default=None)
+    head_files: DataFrame | None = field(default=None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -70,6 +77,14 @@ class History:
         return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> "History":
+        """A copy with some tables swapped; materialised file sets are dropped
+        unless given again, since they derive from the tables."""
         current = {n: getattr(self, n) for n in TABLE_NAMES}
         current.update(tables)
         return History(**current)
+
+    def with_file_sets(self, main_files: DataFrame | None = None,
+                       head_files: DataFrame | None = None) -> "History":
+        current = {f.name: getattr(self, f.name) for f in fields(self)}
+        current.update(main_files=main_files, head_files=head_files)
+        return History(**current)

@@ -48,25 +48,29 @@ CHECK_SCHEMA = T.StructType([
 
 
 def integrity_checks(h: History) -> dict[str, DataFrame]:
-    """Offending rows per check, each row once (exact repeats reduced first)."""
-    refs = h.refs.distinct()
-    entries = h.tree_entries.distinct()
-    nodes = h.nodes.distinct()
-    commits = h.commits.distinct()
+    """Offending rows per check, each row once.
+
+    Every check but the two group checks is a row filter (an anti join or a
+    predicate), so exact repeats are reduced after filtering, on the few
+    offending rows, instead of deduplicating whole tables first.
+    """
     commit_keys = h.commits.select("repository_id", "reference_name", "hash")
 
-    parent = nodes.select(F.col("blob_id").alias("__pblob"), F.col("pre").alias("__ppre"),
-                          F.col("last").alias("__plast"))
-    with_parent = nodes.filter(F.col("parent").isNotNull())
-    contained = with_parent.join(
+    parent = h.nodes.select(F.col("blob_id").alias("__pblob"), F.col("pre").alias("__ppre"),
+                            F.col("last").alias("__plast"))
+    with_parent = h.nodes.filter(F.col("parent").isNotNull())
+    orphans = with_parent.join(
         parent, (F.col("blob_id") == F.col("__pblob")) & (F.col("parent") == F.col("__ppre"))
-        & (F.col("pre") >= F.col("__ppre")) & (F.col("pre") <= F.col("__plast")), "left_semi")
-    orphans = with_parent.join(contained.select("blob_id", "pre"), ["blob_id", "pre"], "left_anti")
-    bad_interval = nodes.filter(F.col("last") < F.col("pre")).unionByName(orphans).distinct()
-
-    conflict_keys = (commits.groupBy("repository_id", "reference_name", "hash")
-                     .agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-                     .drop("__n"))
+        & (F.col("pre") >= F.col("__ppre")) & (F.col("pre") <= F.col("__plast")), "left_anti")
+    bad_interval = h.nodes.filter(F.col("last") < F.col("pre")).unionByName(orphans).distinct()
+
+    # a key has several distinct rows exactly when its smallest and largest
+    # rows differ: one map-side combined aggregation, no full deduplication
+    row = F.struct(*[c for c in h.commits.columns])
+    conflict_keys = (h.commits.groupBy("repository_id", "reference_name", "hash")
+                     .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+                     .filter(F.col("__lo") != F.col("__hi"))
+                     .select("repository_id", "reference_name", "hash"))
     index_gaps = (h.commits.select("repository_id", "reference_name", "index").distinct()
                   .groupBy("repository_id", "reference_name")
                   .agg(F.count(F.lit(1)).alias("distinct_indexes"),
@@ -74,16 +78,17 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
                   .filter((F.col("min_index") != 0)
                           | (F.col("max_index") != F.col("distinct_indexes") - 1)))
     return {
-        "ref_without_commit": refs.join(
+        "ref_without_commit": h.refs.join(
             commit_keys.withColumnRenamed("reference_name", "name"),
-            ["repository_id", "name", "hash"], "left_anti"),
-        "ref_unknown_repository": refs.join(h.repositories.select("repository_id"),
-                                            "repository_id", "left_anti"),
-        "entry_unknown_commit": entries.join(
+            ["repository_id", "name", "hash"], "left_anti").distinct(),
+        "ref_unknown_repository": h.refs.join(h.repositories.select("repository_id"),
+                                              "repository_id", "left_anti").distinct(),
+        "entry_unknown_commit": h.tree_entries.join(
             commit_keys.select("repository_id", F.col("hash").alias("commit_hash")),
-            ["repository_id", "commit_hash"], "left_anti"),
-        "entry_unknown_blob": entries.join(h.blobs.select("blob_id"), "blob_id", "left_anti"),
-        "node_unknown_blob": nodes.join(h.blobs.select("blob_id"), "blob_id", "left_anti"),
+            ["repository_id", "commit_hash"], "left_anti").distinct(),
+        "entry_unknown_blob": h.tree_entries.join(h.blobs.select("blob_id"), "blob_id",
+                                                  "left_anti").distinct(),
+        "node_unknown_blob": h.nodes.join(h.blobs.select("blob_id"), "blob_id", "left_anti").distinct(),
         "node_bad_interval": bad_interval,
         "commit_conflict": conflict_keys,
         "index_gap": index_gaps,

@@ -15,7 +15,10 @@ FILE_COLUMNS = ["repository_id", "commit_hash", "path", "blob_id", "lang", "cont
 
 
 def write_by_language(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
-    files.select(*FILE_COLUMNS).write.mode("overwrite").partitionBy("lang").parquet(out)
+    # sorting each task's rows by language lets a task write its language
+    # folders one after another instead of keeping one open file per language
+    (files.select(*FILE_COLUMNS).sortWithinPartitions("lang")
+     .write.mode("overwrite").partitionBy("lang").parquet(out))
     return spark.read.parquet(out).select(*FILE_COLUMNS)
 
 

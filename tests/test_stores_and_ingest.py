@@ -105,3 +105,12 @@ def test_query_set_resumes_after_a_stop(spark, scratch):
     summary = dict(query_set.run_query_set(spark, h, f"{scratch}/qs", second).collect())
     assert calls == ["most_used_languages", "boom", "commits_from_head"]
     assert summary == {"most_used_languages": 5, "commits_from_head": 3}
+
+
+def test_query_set_rows_equal_each_query(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    summary = dict(query_set.run_query_set(spark, folder, f"{scratch}/all").collect())
+    assert set(summary) == {name for name, _ in query_set.QUERY_SET}
+    h = History.load(spark, folder)
+    for name, fn in query_set.QUERY_SET:
+        assert summary[name] == fn(spark, h).count(), name
