@@ -21,6 +21,18 @@ DATABASES = (
 )
 
 
+# The same labels with every spelling as its own needle, for callers who want
+# "mongo" alone to count as MongoDB: pass it as ``databases``.
+SPLIT_DATABASES = (
+    ("MySql", ("MySql", "mysql", "MYSQL")),
+    ("PostgreSQL", ("Postgre", "postgre", "POSTGRE")),
+    ("SQLite", ("SQLite", "sqlite", "SQLITE")),
+    ("MongoDB", ("Mongo", "mongo", "MONGO")),
+    ("Cassandra", ("Cassandra", "cassandra", "CASSANDRA")),
+    ("Oracle", ("Oracle", "oracle", "ORACLE")),
+)
+
+
 def database_tags(content: "str | Column", databases=DATABASES) -> Column:
     """Sorted array of labels having at least one needle in binary ``content``.
 

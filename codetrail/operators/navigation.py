@@ -29,6 +29,17 @@ def known_repositories(h: History) -> DataFrame:
     return h.repositories.select("repository_id")
 
 
+def references(h: History, url_only: bool = False) -> DataFrame:
+    """References (branches, tags, HEAD) of listed repositories, or of URL repositories."""
+    repos = url_repositories(h) if url_only else known_repositories(h)
+    return h.refs.join(repos, "repository_id", "left_semi")
+
+
+def named_references(h: History, name: str, url_only: bool = False) -> DataFrame:
+    """The references called exactly ``name`` (``HEAD``, a branch, a tag)."""
+    return references(h, url_only).filter(F.col("name") == name)
+
+
 def reference_commits(h: History, reference: str, url_only: bool = True) -> DataFrame:
     """All commits rows of one reference name, for URL repositories or all listed ones.
 

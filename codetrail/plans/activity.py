@@ -116,11 +116,12 @@ WHERE "index" = 0 AND {FIX_SQL}
                WHERE t.lang = 'Java')"""
 
 
-def committers_per_project(spark: SparkSession, source) -> DataFrame:
-    """Distinct author names per repository over main history, largest first."""
+def committers_per_project(spark: SparkSession, source, by: str = "author_name") -> DataFrame:
+    """Distinct author names (or another person column, ``by``) per repository
+    over main history, largest first.  Names compare exactly."""
     history = nav.main_history(History.of(spark, source))
     return (history.groupBy("repository_id")
-            .agg(F.count_distinct("author_name").alias("committers"))
+            .agg(F.count_distinct(by).alias("committers"))
             .orderBy(F.desc("committers"), F.asc("repository_id")))
 
 

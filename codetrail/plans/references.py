@@ -16,7 +16,7 @@ COMMIT_COLUMNS = ["repository_id", "hash", "index", "message", "author_name",
 def head_latest_commits(spark: SparkSession, source) -> DataFrame:
     """The newest commit of the HEAD reference of every repository that has one."""
     h = History.of(spark, source)
-    has_head = h.refs.filter(F.col("name") == nav.HEAD).select("repository_id")
+    has_head = nav.named_references(h, nav.HEAD).select("repository_id")
     tips = (nav.head_commits(h).filter(F.col("index") == 0)
             .join(has_head, "repository_id", "left_semi"))
     pick = F.min(F.struct("hash", "message", "author_name", "committer_email", "committer_date"))
@@ -56,8 +56,7 @@ HEAD_COMMITS_BY_INDEX_SQL = COMMITS_FROM_HEAD_SQL + ' AND "index" <= 4'
 
 def commits_with_many_refs(spark: SparkSession, source, min_refs: int = 1) -> DataFrame:
     """Commits that more than ``min_refs`` references of the same repository point to."""
-    h = History.of(spark, source)
-    refs = h.refs.join(nav.known_repositories(h), "repository_id", "left_semi")
+    refs = nav.references(History.of(spark, source))
     return (refs.groupBy("repository_id", "hash")
             .agg(F.count_distinct("name").alias("names"))
             .filter(F.col("names") > min_refs))
@@ -71,8 +70,7 @@ GROUP BY 1, 2 HAVING count(DISTINCT name) > 1"""
 
 def head_master_divergence(spark: SparkSession, source) -> DataFrame:
     """Repositories whose HEAD is missing or points elsewhere than the main branch."""
-    h = History.of(spark, source)
-    refs = h.refs.join(nav.known_repositories(h), "repository_id", "left_semi")
+    refs = nav.references(History.of(spark, source))
     main = (refs.filter(F.col("name") == nav.MAIN_BRANCH)
             .groupBy("repository_id").agg(F.min("hash").alias("master_hash")))
     head = (refs.filter(F.col("name") == nav.HEAD)
