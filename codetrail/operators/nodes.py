@@ -11,8 +11,8 @@ A path is a list of :class:`Step` values.  The first step picks nodes from the
 whole table (``descendant``: any node, ``child``: roots); each later step keeps
 candidates that are children or descendants of the current node set.  Child
 steps are semi joins; descendant steps are a running maximum of ``last`` over
-the context nodes in document order (see :mod:`codetrail.operators.scan`), so
-no pair of nodes is ever formed.  Results are node sets: every node at most
+the context nodes in document order, in bounded chunks, so no pair of nodes
+is ever formed.  Results are node sets: every node at most
 once.
 """
 
@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codetrail.operators.scan import DEFAULT_CHUNK, exclusive_running
+from codetrail.operators.scan import DEFAULT_CHUNK
 
 CHILD = "child"
 DESCENDANT = "descendant"
@@ -100,14 +100,26 @@ def descendants_of(candidates: DataFrame, context: DataFrame,
     ``pre`` is inside some context subtree exactly when the greatest ``last``
     among context nodes before it reaches ``pre``.  At equal ``pre`` the
     candidate row sorts first, so a node is never its own descendant.
+
+    The order is cut into chunks of ``chunk`` positions so that no task holds
+    a whole huge blob; a context node is copied into every later chunk its
+    subtree reaches (at its own ``pre``, so it sorts first there).  Each input
+    is read once and the scan is one window over (blob_id, chunk).
     """
     cols = candidates.columns
-    cand = candidates.withColumn("__ctx_last", F.lit(None).cast("int")).withColumn("__kind", F.lit(0))
-    ctx = context.select("blob_id", "pre", F.col("last").alias("__ctx_last"), F.lit(1).alias("__kind"))
+    size = F.lit(chunk)
+    cand = (candidates.withColumn("__chunk", F.floor(F.col("pre") / size).cast("long"))
+            .withColumn("__ctx_last", F.lit(None).cast("int")).withColumn("__kind", F.lit(0)))
+    spans = F.sequence(F.floor(F.col("pre") / size).cast("long"),
+                       F.floor(F.greatest("last", "pre") / size).cast("long"))
+    ctx = context.select("blob_id", "pre", F.explode(spans).alias("__chunk"),
+                         F.col("last").alias("__ctx_last"), F.lit(1).alias("__kind"))
     merged = cand.unionByName(ctx, allowMissingColumns=True)
-    scanned = exclusive_running(merged, "blob_id", "pre", ["pre", "__kind"], "__ctx_last",
-                                "__reach", how="max", chunk=chunk)
-    return (scanned.filter((F.col("__kind") == 0) & (F.col("__reach") >= F.col("pre")))
+    before = (Window.partitionBy("blob_id", "__chunk").orderBy("pre", "__kind")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max("__ctx_last").over(before)
+    return (merged.withColumn("__reach", reach)
+            .filter((F.col("__kind") == 0) & (F.col("__reach") >= F.col("pre")))
             .select(*cols))
 
 
@@ -135,12 +147,20 @@ def _narrow(selected: DataFrame, nodes: DataFrame, step: Step, chunk: int) -> Da
 
 
 def select_nodes(nodes: DataFrame, steps: list[Step] | tuple[Step, ...],
-                 chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Nodes reached by ``steps``; each node once, all node columns kept."""
+                 chunk: int = DEFAULT_CHUNK, within: DataFrame | None = None) -> DataFrame:
+    """Nodes reached by ``steps``; each node once, all node columns kept.
+
+    ``within`` (a DataFrame with a blob_id column) limits the selection to
+    those blobs.  Only the first step is joined with it: every later step
+    keeps candidates by their link to the current node set, which already
+    lies inside those blobs, so the limiting subplan is evaluated once.
+    """
     if not steps:
         raise ValueError("a path needs at least one step")
     first, rest = steps[0], steps[1:]
     current = nodes.filter(node_test(first))
+    if within is not None:
+        current = current.join(within.select("blob_id"), "blob_id", "left_semi")
     if first.axis == CHILD:
         current = current.filter(F.col("parent").isNull())
     current = _narrow(current, nodes, first, chunk)

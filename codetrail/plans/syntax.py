@@ -58,7 +58,7 @@ def _sum_per_repository(files: DataFrame, per_blob: DataFrame, out: str) -> Data
 
 def _count_in_main_files(h: History, steps, out: str, language: str = "Java") -> DataFrame:
     files = _lang_main_files(h, [language])
-    selected = select_nodes(nodes_of_blobs(h.nodes, files), steps)
+    selected = select_nodes(h.nodes, steps, within=files)
     return _sum_per_repository(files, count_per_blob(selected), out)
 
 
@@ -120,15 +120,14 @@ def varargs_per_project_year(spark: SparkSession, source, language: str = "Java"
                 .filter(F.col("committer_date") == F.col("__last"))
                 .select("repository_id", "year").distinct())
     files = _lang_main_files(h, [language])
-    selected = select_nodes(nodes_of_blobs(h.nodes, files), VARARGS)
+    selected = select_nodes(h.nodes, VARARGS, within=files)
     counts = _sum_per_repository(files, count_per_blob(selected), "varargs")
     return tip_year.join(counts, "repository_id").select("repository_id", "year", "varargs")
 
 
 def _field_type_tokens(h: History, files: DataFrame) -> DataFrame:
-    nodes = nodes_of_blobs(h.nodes, files)
-    selected = union_nodes(select_nodes(nodes, PRIMITIVE_FIELD_TYPES),
-                           select_nodes(nodes, NAMED_FIELD_TYPES))
+    selected = union_nodes(select_nodes(h.nodes, PRIMITIVE_FIELD_TYPES, within=files),
+                           select_nodes(h.nodes, NAMED_FIELD_TYPES, within=files))
     return selected.groupBy("blob_id", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -151,7 +150,7 @@ def attribute_types_per_project(spark: SparkSession, source, language: str = "Ja
 
 def _head_selection(h: History, language: str, steps) -> tuple[DataFrame, DataFrame]:
     files = nav.head_files(h).filter(F.col("lang") == language)
-    selected = select_nodes(nodes_of_blobs(h.nodes, files), steps)
+    selected = select_nodes(h.nodes, steps, within=files)
     return files.select("repository_id", "blob_id", "path"), selected
 
 
