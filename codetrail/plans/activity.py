@@ -315,6 +315,24 @@ FROM d c JOIN d p ON c.repository_id = p.repository_id AND c.parent_hash = p.has
 WHERE c.committer_date < p.committer_date"""
 
 
+def merge_commit_share(spark: SparkSession, source) -> DataFrame:
+    """Per repository, main-branch commits, merge commits (two or more parents)
+    and the share of merges: how much of the history joins branches."""
+    history = nav.distinct_commits(nav.main_history(History.of(spark, source)))
+    return (history.groupBy("repository_id")
+            .agg(F.count(F.lit(1)).alias("commits"),
+                 F.sum((F.size("parents") >= 2).cast("long")).alias("merges"))
+            .withColumn("share", (F.col("merges") / F.col("commits")).cast("double")))
+
+
+MERGE_COMMIT_SHARE_SQL = "WITH " + MAIN_HISTORY + """,
+d AS (SELECT DISTINCT repository_id, hash, len(parents) AS n_parents FROM main_history)
+SELECT repository_id, count(*) AS commits,
+       CAST(sum(CASE WHEN n_parents >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS merges,
+       sum(CASE WHEN n_parents >= 2 THEN 1 ELSE 0 END) / count(*) AS share
+FROM d GROUP BY repository_id"""
+
+
 def approx_distinct_authors_per_year(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct author identities per year.
 

@@ -112,6 +112,38 @@ SELECT repository_id, lang, files, bytes,
 FROM per_lang"""
 
 
+def file_extension(path: str) -> F.Column:
+    """Lower-cased text after the last dot of the file's base name; '' when
+    the base name has no dot (``Makefile``) or ends in one."""
+    base = F.substring_index(F.col(path), "/", -1)
+    return F.when(F.instr(base, ".") > 0, F.lower(F.substring_index(base, ".", -1))).otherwise(F.lit(""))
+
+
+def file_type_histogram_by_extension(spark: SparkSession, source) -> DataFrame:
+    """Main files per file-name extension, with the language labels those
+    files carry and how many have none: a check of the labels against names
+    (an extension with several labels, or many unlabelled files, stands out)."""
+    files = nav.main_files(History.of(spark, source))
+    return (files.groupBy(file_extension("path").alias("extension"))
+            .agg(F.count(F.lit(1)).alias("files"),
+                 F.count_distinct("repository_id").alias("repositories"),
+                 F.array_sort(F.collect_set("lang")).alias("langs"),
+                 F.sum(F.col("lang").isNull().cast("long")).alias("unlabelled")))
+
+
+FILE_TYPE_HISTOGRAM_BY_EXTENSION_SQL = "WITH " + MAIN_FILES + """,
+named AS (
+  SELECT repository_id, lang, string_split(path, '/')[-1] AS base FROM main_files),
+ext AS (
+  SELECT repository_id, lang,
+         CASE WHEN contains(base, '.') THEN lower(string_split(base, '.')[-1]) ELSE '' END AS extension
+  FROM named)
+SELECT extension, count(*) AS files, count(DISTINCT repository_id) AS repositories,
+       coalesce(list_sort(list(DISTINCT lang) FILTER (WHERE lang IS NOT NULL)), []) AS langs,
+       CAST(sum(CASE WHEN lang IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unlabelled
+FROM ext GROUP BY extension"""
+
+
 def language_trend_by_year(spark: SparkSession, source) -> DataFrame:
     """Per year and language, repositories whose main commits of that year had such files."""
     from codetrail.functions.text import utc_year as year_of

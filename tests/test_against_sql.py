@@ -3,7 +3,7 @@ over the same Parquet tables (sf0.01 and the odd copy with nulls and repeats).""
 
 import pytest
 
-from codetrail.plans import activity, databases, files, languages, licenses, references, syntax
+from codetrail.plans import activity, databases, files, graph, languages, licenses, references, syntax
 from codetrail.sources import ingest, stores, views
 from codetrail.streaming import commits as commit_streams
 
@@ -34,6 +34,10 @@ CASES = {
     "bus_factor_per_project": (activity.bus_factor_per_project, activity.BUS_FACTOR_PER_PROJECT_SQL),
     "fix_commit_share_by_year": (activity.fix_commit_share_by_year, activity.FIX_COMMIT_SHARE_BY_YEAR_SQL),
     "out_of_order_commits": (activity.out_of_order_commits, activity.OUT_OF_ORDER_COMMITS_SQL),
+    "merge_commit_share": (activity.merge_commit_share, activity.MERGE_COMMIT_SHARE_SQL),
+    "file_type_histogram_by_extension": (languages.file_type_histogram_by_extension,
+                                         languages.FILE_TYPE_HISTOGRAM_BY_EXTENSION_SQL),
+    "first_parent_history_length": (graph.first_parent_history_length, graph.FIRST_PARENT_HISTORY_LENGTH_SQL),
     "file_licenses": (licenses.file_licenses, licenses.FILE_LICENSES_SQL),
     "most_used_licenses": (licenses.most_used_licenses, licenses.MOST_USED_LICENSES_SQL),
     "projects_multi_license": (licenses.projects_multi_license, licenses.PROJECTS_MULTI_LICENSE_SQL),
