@@ -82,8 +82,11 @@ def invalid_files_per_project(spark: SparkSession, source, language: str = "Pyth
     files = _lang_main_files(h, [language])
     if only_invalid:
         files = files.join(h.nodes.select("blob_id"), "blob_id", "left_anti")
-    return (files.groupBy("repository_id")
-            .agg(F.array_sort(F.collect_set("blob_id")).alias("blob_ids"))
+    # distinct (repository, blob) pairs first: that shuffle spreads a huge
+    # repository over many tasks, and its list is then built from each id once
+    pairs = files.select("repository_id", "blob_id").distinct()
+    return (pairs.groupBy("repository_id")
+            .agg(F.array_sort(F.collect_list("blob_id")).alias("blob_ids"))
             .withColumn("n_blobs", F.size("blob_ids").cast("int")))
 
 
