@@ -114,6 +114,42 @@ FROM b JOIN tips t USING (repository_id, name) JOIN last l USING (repository_id)
 WHERE epoch_us(l.repo_last) - epoch_us(t.tip_date) > 365 * 86400000000"""
 
 
+def release_tags_per_project(spark: SparkSession, source, prefix: str = "refs/tags/") -> DataFrame:
+    """Release cadence per repository with tags.
+
+    A tag's date is the committer date of the commit it points at.  Columns:
+    tags (all tags), dated_tags (tags whose commit is known), first and last
+    tag date, and the mean number of days between consecutive dated tags,
+    which is their span over the number of gaps (null below two dated tags).
+    """
+    h = History.of(spark, source)
+    tags = (h.refs.filter(F.col("name").startswith(prefix))
+            .dropDuplicates(["repository_id", "name"]).select("repository_id", "name", "hash"))
+    # only commits that some tag points at are grouped, not the whole history
+    dates = (h.commits.join(tags.select("repository_id", "hash"), ["repository_id", "hash"], "left_semi")
+             .groupBy("repository_id", "hash").agg(F.min("committer_date").alias("tag_date")))
+    per_repo = (tags.join(dates, ["repository_id", "hash"], "left")
+                .groupBy("repository_id")
+                .agg(F.count(F.lit(1)).alias("tags"), F.count("tag_date").alias("dated_tags"),
+                     F.min("tag_date").alias("first_tag_date"), F.max("tag_date").alias("last_tag_date")))
+    span_days = (F.unix_micros("last_tag_date") - F.unix_micros("first_tag_date")) / F.lit(86400 * 1_000_000)
+    return per_repo.withColumn(
+        "mean_days_between",
+        F.when(F.col("dated_tags") >= 2, span_days / (F.col("dated_tags") - 1)).cast("double"))
+
+
+RELEASE_TAGS_PER_PROJECT_SQL = """
+WITH tags AS (SELECT DISTINCT repository_id, name, hash FROM refs WHERE starts_with(name, 'refs/tags/')),
+dates AS (SELECT repository_id, hash, min(committer_date) AS tag_date FROM commits GROUP BY 1, 2),
+t AS (SELECT tags.repository_id, d.tag_date FROM tags LEFT JOIN dates d USING (repository_id, hash))
+SELECT repository_id, count(*) AS tags, count(tag_date) AS dated_tags,
+       min(tag_date) AS first_tag_date, max(tag_date) AS last_tag_date,
+       CASE WHEN count(tag_date) >= 2
+            THEN (epoch_us(max(tag_date)) - epoch_us(min(tag_date))) / 86400000000.0 / (count(tag_date) - 1)
+       END AS mean_days_between
+FROM t GROUP BY 1"""
+
+
 def repository_summary(spark: SparkSession, source) -> DataFrame:
     """One overview row per listed repository."""
     h = History.of(spark, source)

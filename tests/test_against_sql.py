@@ -73,6 +73,7 @@ CASES = {
     "head_latest_commits": (references.head_latest_commits, references.HEAD_LATEST_COMMITS_SQL),
     "head_master_divergence": (references.head_master_divergence, references.HEAD_MASTER_DIVERGENCE_SQL),
     "stale_branches": (references.stale_branches, references.STALE_BRANCHES_SQL),
+    "release_tags_per_project": (references.release_tags_per_project, references.RELEASE_TAGS_PER_PROJECT_SQL),
     "repository_summary": (references.repository_summary, references.REPOSITORY_SUMMARY_SQL),
     "blobs_per_commit": (files.blobs_per_commit, files.BLOBS_PER_COMMIT_SQL),
     "last_blobs_non_forks": (files.last_blobs_non_forks, files.LAST_BLOBS_NON_FORKS_SQL),
