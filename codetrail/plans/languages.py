@@ -144,6 +144,30 @@ SELECT extension, count(*) AS files, count(DISTINCT repository_id) AS repositori
 FROM ext GROUP BY extension"""
 
 
+def largest_files_per_language(spark: SparkSession, source, k: int = 3) -> DataFrame:
+    """The ``k`` largest main files of each language by blob size (ties go to
+    the smaller repository id, then path; files whose blob is unknown are left
+    out).  The rank filter is applied inside every task before the shuffle, so
+    a language holding most files sends only ``k`` rows per task."""
+    h = History.of(spark, source)
+    files = nav.main_files(h).filter(F.col("lang").isNotNull())
+    sized = files.join(h.blobs.select("blob_id", "size"), "blob_id")
+    w = Window.partitionBy("lang").orderBy(F.desc("size"), F.asc("repository_id"), F.asc("path"))
+    return (sized.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= k)
+            .select("lang", "rank", "repository_id", "path", "blob_id", "size"))
+
+
+LARGEST_FILES_PER_LANGUAGE_SQL = "WITH " + MAIN_FILES + """
+SELECT lang, rank, repository_id, path, blob_id, size FROM (
+  SELECT f.lang, f.repository_id, f.path, f.blob_id, b.size,
+         CAST(row_number() OVER (PARTITION BY f.lang
+                                 ORDER BY b.size DESC, f.repository_id, f.path) AS INTEGER) AS rank
+  FROM main_files f JOIN blobs b ON f.blob_id = b.blob_id
+  WHERE f.lang IS NOT NULL)
+WHERE rank <= 3"""
+
+
 def language_trend_by_year(spark: SparkSession, source) -> DataFrame:
     """Per year and language, repositories whose main commits of that year had such files."""
     h = History.of(spark, source)

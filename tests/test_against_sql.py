@@ -17,6 +17,8 @@ CASES = {
     "language_share_per_project": (languages.language_share_per_project,
                                    languages.LANGUAGE_SHARE_PER_PROJECT_SQL),
     "language_trend_by_year": (languages.language_trend_by_year, languages.LANGUAGE_TREND_BY_YEAR_SQL),
+    "largest_files_per_language": (languages.largest_files_per_language,
+                                   languages.LARGEST_FILES_PER_LANGUAGE_SQL),
     "projects_created_per_year": (activity.projects_created_per_year, activity.PROJECTS_CREATED_PER_YEAR_SQL),
     "lang_projects_active_in_year": (activity.lang_projects_active_in_year,
                                      activity.LANG_PROJECTS_ACTIVE_IN_YEAR_SQL),
