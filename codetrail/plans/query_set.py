@@ -9,6 +9,7 @@ finished ones and rewrites the rest.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,22 +87,32 @@ def _with_shared_file_sets(spark: SparkSession, h: History, out: str) -> History
     return h.with_file_sets(main_files=main, head_files=head)
 
 
+def _run_one(spark: SparkSession, h: History, out: str, name: str, query) -> tuple[str, int]:
+    folder = f"{out}/{name}"
+    if not fs.is_complete(spark, folder):
+        query(spark, h).write.mode("overwrite").parquet(folder)
+    return name, spark.read.parquet(folder).count()
+
+
 def run_query_set(spark: SparkSession, source, out: str | None = None,
-                  query_set=QUERY_SET) -> DataFrame:
+                  query_set=QUERY_SET, concurrency: int = 1) -> DataFrame:
     """Run every query with its defaults; write ``<out>/<query>`` and a summary.
 
     The tables are loaded once, the two file sets most queries start from are
     written once and shared, and each query is one Spark job whose result is
-    written straight from the executors.
+    written straight from the executors.  With ``concurrency`` above 1 that
+    many queries are submitted at once from separate threads, as independent
+    Spark jobs sharing the executors; small queries then no longer leave most
+    of the cluster idle.  The summary keeps the query set's order either way.
     """
     out = (out or default_output(spark, source)).rstrip("/")
     h = _with_shared_file_sets(spark, History.of(spark, source), out)
-    counts = []
-    for name, query in query_set:
-        folder = f"{out}/{name}"
-        if not fs.is_complete(spark, folder):
-            query(spark, h).write.mode("overwrite").parquet(folder)
-        counts.append((name, spark.read.parquet(folder).count()))
+    if concurrency <= 1:
+        counts = [_run_one(spark, h, out, name, query) for name, query in query_set]
+    else:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            futures = [pool.submit(_run_one, spark, h, out, name, query) for name, query in query_set]
+            counts = [f.result() for f in futures]
     summary = f"{out}/_summary"
     spark.createDataFrame(counts, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(summary)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary)

@@ -107,6 +107,14 @@ def test_query_set_resumes_after_a_stop(spark, scratch):
     assert summary == {"most_used_languages": 5, "commits_from_head": 3}
 
 
+def test_query_set_run_concurrently_gives_the_same_summary(spark, scratch):
+    h = History.load(spark, write_history(fixture_history(spark), f"{scratch}/in"))
+    together = query_set.run_query_set(spark, h, f"{scratch}/together", concurrency=4).collect()
+    assert [r[0] for r in together] == [name for name, _ in query_set.QUERY_SET]
+    for name, count in together:
+        assert count == dict(query_set.QUERY_SET)[name](spark, h).count(), name
+
+
 def test_query_set_rows_equal_each_query(spark, data_root, scratch):
     folder = f"{data_root}/odd"
     summary = dict(query_set.run_query_set(spark, folder, f"{scratch}/all").collect())
