@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,25 +19,33 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def _ingest_table(spark: SparkSession, df: DataFrame, name: str, out: str) -> tuple[str, int, int, int]:
+    target = table_path(out, name)
+    df.distinct().write.mode("overwrite").parquet(target)
+    rows_read = df.count()
+    rows_written = spark.read.parquet(target).count()
+    return name, rows_read, rows_written, rows_read - rows_written
+
+
 def ingest_history(spark: SparkSession, source: str, out: str | None = None,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", concurrency: int = 1) -> DataFrame:
     """Read the raw tables with declared schemas, drop exact repeated rows, write
     canonical tables under ``out`` (as ``<out>/<table>.parquet``) and a load summary.
 
     A stored column of another type fails the load.  Rows differing in any
     column (case and white space included) are kept apart; equal rows,
     nulls compared equal, become one.  The output folder is itself a valid
-    source, and ingesting it again drops nothing.
+    source, and ingesting it again drops nothing.  With ``concurrency`` above
+    1 that many tables are written at once, as concurrent Spark jobs.
     """
     out = out or run_dir(spark, "ingest_history")
     tables = {name: read_table(spark, source, name, fmt, strict=True) for name in TABLE_NAMES}
-    counts = []
-    for name, df in tables.items():
-        target = table_path(out, name)
-        df.distinct().write.mode("overwrite").parquet(target)
-        rows_read = df.count()
-        rows_written = spark.read.parquet(target).count()
-        counts.append((name, rows_read, rows_written, rows_read - rows_written))
+    if concurrency <= 1:
+        counts = [_ingest_table(spark, df, name, out) for name, df in tables.items()]
+    else:
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            futures = [pool.submit(_ingest_table, spark, df, name, out) for name, df in tables.items()]
+            counts = [f.result() for f in futures]
     summary_path = f"{out}/_load_summary"
     spark.createDataFrame(counts, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(summary_path)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)

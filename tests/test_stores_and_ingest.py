@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from codetrail import schema as S
 from codetrail.plans import languages, query_set, references
 from codetrail.sources import ingest, stores
-from codetrail.sources.history import History, SchemaMismatch
+from codetrail.sources.history import TABLE_NAMES, History, SchemaMismatch
 
 from history_fixture import fixture_history, write_history
 
@@ -19,6 +19,13 @@ def test_ingest_twice_drops_nothing_more(spark, data_root, scratch):
     assert all(r.duplicates_dropped == 0 for r in second)
 
 
+def test_ingest_concurrently_gives_the_same_summary(spark, data_root, scratch):
+    one = ingest.ingest_history(spark, f"{data_root}/odd", f"{scratch}/one").collect()
+    many = ingest.ingest_history(spark, f"{data_root}/odd", f"{scratch}/many", concurrency=6).collect()
+    assert [tuple(r) for r in many] == [tuple(r) for r in one]
+    assert [r.table_name for r in many] == list(TABLE_NAMES)
+
+
 def test_ingest_keeps_rows_that_differ_in_case_or_blanks(spark, scratch):
     h = fixture_history(spark)
     extra = spark.createDataFrame([("r1", "HEAD ", "c3"), ("r1", "head", "c3"), ("r1", "HEAD", "c3")], S.REFS)
