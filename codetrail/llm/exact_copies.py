@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codetrail.llm.golomb import decode, encode
-from codetrail.llm.texts import SPACE, read_corpus, utf8_rows, written
+from codetrail.llm.texts import SPACE, read_corpus, slices, utf8_rows, written
 
 #: Fingerprints per owner, and documents per code, at most about so many.
 OWNER_SIZE = 1_000_000
@@ -70,7 +70,7 @@ def _fingerprints(bits: int, owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 36
         ids, chars, shas = [], [], []
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1).fill_null("")
             ids += batch.column(0).to_pylist()
             chars += pc.utf8_length(texts).to_pylist()
@@ -100,7 +100,7 @@ def _one_text_per_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     def flush() -> pa.RecordBatch:
         return pa.record_batch([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.binary())],
                                names=["sha", "content"])
-    for batch in batches:
+    for batch in slices(batches):
         for text in utf8_rows(batch.column(0).fill_null("")):
             content = text.translate(None, SPACE)
             sha = hashlib.sha256(content).digest()

@@ -19,11 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.llm.components import components
-from codetrail.llm.texts import WordHashes, mixed, read_corpus, utf8_rows, written
+from codetrail.llm.texts import mixed, read_corpus, slices, split_words, written
 
 WORDS = 5
 PERCENT = 75
@@ -46,8 +47,9 @@ def shingle_set(words: np.ndarray, width: int = WORDS) -> np.ndarray:
     return np.unique(runs)
 
 
-def _sets(texts: pa.Array, table: WordHashes) -> list[np.ndarray]:
-    return [shingle_set(table.of(t.lower().split())) for t in utf8_rows(texts.fill_null(""))]
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    words = split_words(pc.ascii_lower(texts))
+    return [shingle_set(h) for h in words.per_text(words.hashes())]
 
 
 def _set_keys(sets: list[np.ndarray]) -> list[bytes | None]:
@@ -70,30 +72,25 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = WordHashes()
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            sets = _sets(part.column(1), table)
-            full = [s for s in sets if len(s)]
-            sizes = np.array([len(s) > 0 for s in sets])
-            bands = band_keys(full) if full else np.empty((0, BANDS), np.uint64)
-            offsets = np.cumsum([0, *sizes * BANDS]).astype(np.int32)
-            yield pa.record_batch([
-                part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_keys(sets), pa.binary()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64)))],
-                names=["id", "n_shingles", "set_key", "bands"])
+    for batch in slices(batches):
+        sets = shingle_sets(batch.column(1))
+        full = [s for s in sets if len(s)]
+        # signatures of a few hundred texts at a time stay in the processor's cache
+        bands = np.concatenate([np.empty((0, BANDS), np.uint64), *(band_keys(full[i:i + 200]) for i in range(0, len(full), 200))])
+        offsets = np.cumsum([0, *(BANDS * (len(s) > 0) for s in sets)]).astype(np.int32)
+        yield pa.record_batch([
+            batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_keys(sets), pa.binary()),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.ravel().view(np.int64)))],
+            names=["id", "n_shingles", "set_key", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = WordHashes()
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            sets = _sets(batch.column(0).slice(start, 256), table)
-            offsets = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
-            yield pa.record_batch([pa.array(_set_keys(sets), pa.binary()),
-                                   pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))],
-                                  names=["set_key", "shingles"])
+    for batch in slices(batches, 500):
+        sets = shingle_sets(batch.column(0))
+        offsets = np.cumsum([0, *(len(s) for s in sets)]).astype(np.int32)
+        yield pa.record_batch([pa.array(_set_keys(sets), pa.binary()),
+                               pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))],
+                              names=["set_key", "shingles"])
 
 
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:

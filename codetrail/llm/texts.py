@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from codetrail.session import run_dir
@@ -43,23 +47,41 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hash of a word; words already met come from memory.
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that what a task derives from a batch stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
-    The table is emptied when it reaches ``limit`` words, so memory stays
-    bounded on any vocabulary.
-    """
 
-    def __init__(self, seed: int = 0, limit: int = 400_000):
-        super().__init__()
-        import xxhash
-        self._hash, self._seed, self._limit = xxhash.xxh3_64_intdigest, seed, limit
+class Words(NamedTuple):
+    """The words of some texts: each distinct word once, and where it occurs."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[word] = self._hash(word, self._seed)
-        return value
+    distinct: pa.Array
+    index: np.ndarray  # for every word in order, its place in ``distinct``
+    counts: np.ndarray  # words of each text
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word in order."""
+        import xxhash
+        words = utf8_rows(self.distinct)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[self.index]
+
+    def ends(self) -> np.ndarray:
+        return np.cumsum(self.counts)
+
+    def per_text(self, values: np.ndarray) -> list[np.ndarray]:
+        """``values`` (one for every word) cut into texts."""
+        return np.split(values, self.ends()[:-1]) if len(self.counts) else []
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts at white space; null is an empty text."""
+    texts = pc.ascii_trim_whitespace(texts.fill_null(""))
+    parts = pc.ascii_split_whitespace(texts)
+    words = parts.flatten()
+    words = words.filter(pc.greater(pc.binary_length(words), 0))  # an empty text splits into one empty word
+    counts = np.where(pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0,
+                      pc.list_value_length(parts).to_numpy(zero_copy_only=False), 0)
+    coded = words.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(zero_copy_only=False), counts.astype(np.int64))

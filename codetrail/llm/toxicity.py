@@ -19,13 +19,13 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codetrail.llm.near_copies import shingle_set
-from codetrail.llm.texts import WordHashes, mixed, read_corpus, utf8_rows, written
+from codetrail.llm.near_copies import shingle_sets
+from codetrail.llm.texts import mixed, read_corpus, slices, split_words, utf8_rows, written
 
 #: Labelled documents used for learning, at most.
 SAMPLE = 20_000
@@ -43,11 +43,10 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(27 ** 4, np.int64)
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = b" ".join(utf8_rows(batch.column(0).slice(start, 500).fill_null("")))
-            c = _LETTERS[np.frombuffer(b"   " + part + b" ", np.uint8)]
-            total += np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=len(total))
+    for batch in slices(batches, 500):
+        part = b" ".join(utf8_rows(batch.column(0).fill_null("")))
+        c = _LETTERS[np.frombuffer(b"   " + part + b" ", np.uint8)]
+        total += np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["gram", "n"])
 
@@ -92,55 +91,46 @@ def marks(word: str) -> list[str]:
     return [word + "$", *(word[:k] for k in (4, 5, 6) if len(word) >= k)] if len(word) >= 3 else []
 
 
-class _Words(dict):
-    """What ``value`` gives for the marks of a token, kept for tokens already met."""
+def meanings(token: str, model: np.ndarray) -> list[str]:
+    """Marks of the words that a token holds, as written and as restored."""
+    word = token.lower()
+    plain = [w for w in re.split(r"[\W\d_]+", word) if w]
+    core = word.strip(".,;:?\"'()[]{}<>#%&=~^`/\\")
+    if _DISGUISED.search(core):
+        plain.append(restore(core, model))
+    return [m for w in plain for m in marks(w)]
 
-    def __init__(self, model: np.ndarray, value, limit: int = 300_000):
-        super().__init__()
-        self.model, self.value, self.limit = model, value, limit
 
-    def __missing__(self, token: bytes):
-        if len(self) >= self.limit:
-            self.clear()
-        word = token.decode("utf-8", "replace").lower()
-        plain = [w for w in re.split(r"[\W\d_]+", word) if w]
-        core = word.strip(".,;:?\"'()[]{}<>#%&=~^`/\\")
-        if _DISGUISED.search(core):
-            plain.append(restore(core, self.model))
-        result = self[token] = self.value([m for w in plain for m in marks(w)])
-        return result
-
-    def of(self, text: bytes) -> list:
-        tokens = text.split()
-        tokens += [s.replace(b" ", b"") for s in _SPACED.findall(text)]
-        return list(map(self.__getitem__, tokens))
+def _respelled(texts: pa.Array) -> pa.Array:
+    """Texts followed by their spelled-out words ("a b c") in one piece."""
+    found = [[s.replace(b" ", b"") for s in _SPACED.findall(t)] for t in utf8_rows(texts)]
+    extra = pa.array([b" ".join([b"", *f]).decode() for f in found], pa.string())
+    return pc.binary_join_element_wise(texts.cast(pa.string()), extra, "")
 
 
 def _learn_rows(model: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, hashes = _Words(model, tuple), WordHashes()
         seeds = mixed(np.arange(1, 4, dtype=np.uint64))
-        for batch in batches:
-            texts = utf8_rows(batch.column(0).fill_null(""))
-            found = [sorted({m for w in words.of(t) for m in w}) for t in texts]
-            low = []  # three min-hashes of word shingles: near copies share most of them
-            for t in texts:
-                h = shingle_set(hashes.of(t.lower().split()))
-                low.append([int(mixed(h ^ s).min() >> np.uint64(1)) if len(h) else 0 for s in seeds])
+        for batch in slices(batches, 200):
+            texts = batch.column(0).fill_null("")
+            words = split_words(_respelled(texts))
+            of_word = [meanings(w, model) for w in words.distinct.to_pylist()]
+            found = [sorted({m for k in np.unique(at) for m in of_word[k]}) for at in words.per_text(words.index)]
+            # three min-hashes of word shingles: near copies share most of them
+            low = [[int(mixed(h ^ s).min() >> np.uint64(1)) if len(h) else 0 for s in seeds] for h in shingle_sets(texts)]
             yield pa.record_batch([batch.column(1), pa.array(found, pa.list_(pa.string())),
                                    *(pa.array([x[i] for x in low], pa.int64()) for i in range(3))],
                                   names=["toxic", "marks", "k0", "k1", "k2"])
     return run
 
 
-def _strength(lexicon: dict[str, float]):
-    return lambda found: max((lexicon.get(m, 0.0) for m in found), default=0.0)
-
-
-def _evidence(values: list[float]) -> float:
-    """The strongest mark, and a little for more of them."""
-    hits = np.array(values or [0.0])
-    return float(hits.max() + 0.5 * np.log1p(np.count_nonzero(hits)))
+def evidence(texts: pa.Array, model: np.ndarray, lexicon: dict[str, float]) -> np.ndarray:
+    """Of each text its strongest mark, and a little for more of them."""
+    words = split_words(_respelled(texts.fill_null("")))
+    strength = np.array([max((lexicon.get(m, 0.0) for m in meanings(w, model)), default=0.0)
+                         for w in words.distinct.to_pylist()] or [0.0])
+    found = [strength[at] for at in words.per_text(words.index)]
+    return np.array([f.max(initial=0.0) + 0.5 * np.log1p(np.count_nonzero(f)) for f in found])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -152,6 +142,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def _with_evidence(docs: DataFrame, text: str, model: np.ndarray, lexicon: dict[str, float]) -> DataFrame:
+    """``docs`` with its text column replaced by ``evidence``."""
+    at = docs.columns.index(text)
+    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text), "evidence double"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rest = [i for i in range(batch.num_columns) if i != at]
+            yield pa.record_batch([*(batch.column(i) for i in rest), pa.array(evidence(batch.column(at), model, lexicon))],
+                                  names=[*(batch.schema.names[i] for i in rest), "evidence"])
+    return docs.mapInArrow(run, kind)
+
+
 def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = SAMPLE) -> tuple[dict[str, float], float, float]:
     """Toxic marks with their log-odds, and the slope and offset of the curve.
 
@@ -161,8 +164,8 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = S
     """
     chosen = (labels.filter("toxic is not null and id is not null").groupBy("id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(sample))
-    rows = written(docs.join(F.broadcast(chosen), "id").select("text", "toxic").mapInArrow(
-        _learn_rows(model), "toxic int, marks array<string>, k0 long, k1 long, k2 long"), "labelled")
+    texts = written(docs.join(F.broadcast(chosen), "id").select("text", "toxic"), "labelled")
+    rows = texts.mapInArrow(_learn_rows(model), "toxic int, marks array<string>, k0 long, k1 long, k2 long")
     once = rows.dropDuplicates(["k0"]).dropDuplicates(["k1"]).dropDuplicates(["k2"])
     once = written(once.select("toxic", "marks"), "labelled")
     n, bad = once.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -178,32 +181,11 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = S
               .orderBy(F.desc("bad"), "mark").limit(sample).toPandas())
     odds = np.log((strong["bad"] + 0.5) / (strong["n"] - strong["bad"] + 0.5) * (n - bad) / bad)
     lexicon = dict(zip(strong["mark"], odds.astype(float)))
-    value = _strength(lexicon)
-    def evidence(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"toxic": frame["toxic"], "x": [_evidence([value([m]) for m in f]) for f in frame["marks"]]})
-    points = rows.select("toxic", "marks").mapInPandas(evidence, "toxic int, x double").toPandas()
-    slope, offset = _logistic(points["x"].to_numpy(float), points["toxic"].to_numpy(float))
+    points = _with_evidence(texts, "text", model, lexicon).toPandas()
+    slope, offset = _logistic(points["evidence"].to_numpy(float), points["toxic"].to_numpy(float))
     return lexicon, slope, offset
 
 
-def score(docs: DataFrame, text: str, model: np.ndarray, learnt: tuple[dict[str, float], float, float]) -> DataFrame:
-    """``docs`` (one text column and others) with the text replaced by ``score``."""
-    lexicon, slope, offset = learnt
-    at = docs.columns.index(text)
-    others = [f for f in docs.schema.fields if f.name != text]
-    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "score double"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(model, _strength(lexicon))
-        for batch in batches:
-            x = np.array([_evidence(words.of(t)) for t in utf8_rows(batch.column(at).fill_null(""))])
-            rest = [i for i in range(batch.num_columns) if i != at]
-            yield pa.record_batch([*(batch.column(i) for i in rest), pa.array(1 / (1 + np.exp(-(slope * x + offset))))],
-                                  names=[*(batch.schema.names[i] for i in rest), "score"])
-    return docs.mapInArrow(run, kind)
-
-
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              threshold: float = 0.3, folds: int = 4, held_out: int = 2) -> DataFrame:
     """Probability that a document is toxic, learnt from ``labels`` (id, toxic).
@@ -227,7 +209,9 @@ def _fold(folds: int):
 def _learnt_scores(scored: DataFrame, docs: DataFrame, labels: DataFrame, id_col: str, folds: int, held_out: int) -> DataFrame:
     labels = labels.select(F.col(id_col).alias("id"), F.col("toxic").alias("toxic")).filter(_fold(folds) != held_out)
     model = letter_model(docs.select("text"))
-    return score(scored, "text", model, learn(docs, labels, model))
+    lexicon, slope, offset = learn(docs, labels, model)
+    return (_with_evidence(scored, "text", model, lexicon)
+            .withColumn("score", 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

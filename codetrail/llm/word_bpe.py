@@ -18,11 +18,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.llm.splicing import Tokens, meeting
-from codetrail.llm.texts import read_corpus, utf8_rows
+from codetrail.llm.texts import read_corpus, slices, split_words
 
 #: Texts of more characters are halved.
 PIECE_CHARS = 16_384
@@ -40,20 +41,20 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-class WordIds(dict):
-    """Token ids of words; new words of a batch are encoded together."""
-
-    def __init__(self, tokenizer, limit: int = 300_000):
-        super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
-
-    def of(self, texts: list[list[bytes]]) -> list[list[int]]:
-        if len(self) > self.limit:
-            self.clear()
-        new = list(set(chain.from_iterable(texts)) - self.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, (tuple(e.ids) for e in encoded)))
-        return [list(chain.from_iterable(map(self.__getitem__, words))) for words in texts]
+def word_ids(tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Token ids of texts; every distinct word is encoded once."""
+    words = split_words(texts)
+    lengths, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for start in range(0, len(words.distinct), 20_000):
+        found = [e.ids for e in tokenizer.encode_batch_fast(words.distinct.slice(start, 20_000).to_pylist(), add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+    lengths, ids = np.concatenate(lengths), np.concatenate(ids)
+    starts, each = np.cumsum(lengths) - lengths, lengths[words.index]
+    done = np.concatenate([[0], np.cumsum(each)])
+    places = np.repeat(starts[words.index] - done[:-1], each) + np.arange(done[-1])
+    ends = done[np.concatenate([[0], words.ends()])]
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids[places]))
 
 
 class Piece(NamedTuple):
@@ -114,7 +115,7 @@ def _with_places(tokenizer) -> Encode:
     return encode
 
 
-def encode_piece(encode: Encode, words: WordIds, text: bytes) -> Piece:
+def encode_piece(encode: Encode, tokenizer, text: bytes) -> Piece:
     parts = text.split()
     # white space at an end means that the word there was not cut: an empty word stands for it
     if not parts or text[:1].isspace():
@@ -122,7 +123,8 @@ def encode_piece(encode: Encode, words: WordIds, text: bytes) -> Piece:
     if text[-1:].isspace():
         parts.append(b"")
     first, last = parts[0].decode(), parts[-1].decode()
-    return Piece(first, encode(first), words.of([parts[1:-1]])[0] if len(parts) > 1 else None, last, encode(last))
+    return Piece(first, encode(first), word_ids(tokenizer, pa.array([b" ".join(parts[1:-1])]).cast(pa.string()))[0].as_py()
+                 if len(parts) > 1 else None, last, encode(last))
 
 
 _PIECE = ("id long, text_hash long, pieces int, piece int, first string, last string, whole boolean, middle array<int>, "
@@ -131,26 +133,20 @@ _PIECE = ("id long, text_hash long, pieces int, piece int, first string, last st
 
 def _encode_short(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(load_tokenizer(path))
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = words.of([t.split() for t in utf8_rows(part.column(1).fill_null(""))])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                values = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
-                                      names=["id", "ids"])
+        tokenizer = load_tokenizer(path)
+        for batch in slices(batches, 5_000):  # more texts share more words
+            yield pa.record_batch([batch.column(0), word_ids(tokenizer, batch.column(1))], names=["id", "ids"])
     return run
 
 
 def _encode_pieces(path: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
-        encode, words = _with_places(tokenizer), WordIds(tokenizer)
+        encode = _with_places(tokenizer)
         for frame in frames:
             rows = []
             for text in frame.pop("text"):
-                p = encode_piece(encode, words, text.encode())
+                p = encode_piece(encode, tokenizer, text.encode())
                 rows.append((p.first, p.last, p.middle is None, p.middle or [], *p.first_tokens, *p.last_tokens))
             names = [c.split()[0] for c in _PIECE.split(", ")[4:]]
             yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
@@ -195,11 +191,15 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_c
     """``encoded`` (id and token ids) with the decoded text; special tokens are kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_tokenizer(tokenizer)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = library.decode_batch(part.column(1).to_pylist(), skip_special_tokens=False)
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=["id", "ids", "text"])
+        tokens = pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())
+        for batch in slices(batches):
+            ids = batch.column(1)
+            if library.decoder is None:  # then a text is its tokens, joined by spaces
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), tokens.take(ids.flatten())), " ")
+            else:
+                texts = pa.array(library.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+            yield pa.record_batch([*batch.columns, texts], names=["id", "ids", "text"])
     return (encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"))
             .mapInArrow(run, "id long, ids array<int>, text string")
             .select(F.col("id").alias(id_col), F.col("ids").alias(ids_col), "text"))
