@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.llm.splicing import Tokens, meeting
-from codetrail.llm.texts import read_corpus, slices
+from codetrail.llm.texts import read_corpus, slices, whole_groups
 
 #: Longer texts are cut; chunks share ``OVERLAP`` characters.
 CHUNK_CHARS, OVERLAP = 32_768, 256
@@ -102,24 +102,26 @@ def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
             tokens = [_tokens(pieces, t) for t in frame["text"]]
             yield frame.assign(**{name: [getattr(t, name) for t in tokens] for name in Tokens._fields})
 
-    def spliced(chunks: pd.DataFrame) -> pd.DataFrame:
-        pieces, rows = load_pieces(model), len(chunks)
-        chunks = chunks.drop_duplicates("start").sort_values("start")
-        text = "".join(t[:chunk_chars] for t in chunks["text"])
-        n = spliced_count(lambda part: _tokens(pieces, part), text,
-                          [(r.start, Tokens(list(r.ids), list(r.starts), list(r.ends))) for r in chunks.itertuples()], overlap)
-        # a row that occurs several times brought its chunks as often
-        return pd.DataFrame({"id": chunks["id"].iloc[0], "n_bytes": len(text.encode()), "n_tokens": n}, index=range(rows // len(chunks)))
+    def spliced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = load_pieces(model)
+        for rows in whole_groups(frames, ["id", "text_hash"]):
+            chunks = rows.drop_duplicates("start").sort_values("start")
+            text = "".join(t[:chunk_chars] for t in chunks["text"])
+            n = spliced_count(lambda part: _tokens(pieces, part), text,
+                              [(r.start, Tokens(list(r.ids), list(r.starts), list(r.ends))) for r in chunks.itertuples()], overlap)
+            # a row that occurs several times brought its chunks as often
+            yield pd.DataFrame({"id": chunks["id"].iloc[:1].repeat(len(rows) // len(chunks)), "n_bytes": len(text.encode()), "n_tokens": n})
 
     kind = "id long, n_bytes long, n_tokens long"
     small = docs.filter(F.length("text") <= chunk_chars).mapInArrow(short, kind)
     huge = (docs.filter(F.length("text") > chunk_chars)
-            .select("id", F.xxhash64("text").alias("text_hash"), "text",
+            .select(F.col("id").cast("string").alias("id"), F.xxhash64("text").alias("text_hash"), "text",  # pandas has no null integers
                     F.explode(F.sequence(F.lit(0), F.length("text") - 1, F.lit(chunk_chars))).alias("start"))
             .select("id", "text_hash", "start", F.substring("text", F.col("start") + 1, F.lit(chunk_chars + overlap)).alias("text"))
             .repartition("id", "text_hash", "start")
-            .mapInPandas(chunked, "id long, text_hash long, start int, text string, ids array<int>, starts array<int>, ends array<int>")
-            .groupBy("id", "text_hash").applyInPandas(spliced, kind))
+            .mapInPandas(chunked, "id string, text_hash long, start int, text string, ids array<int>, starts array<int>, ends array<int>")
+            .repartition("id", "text_hash").sortWithinPartitions("id", "text_hash").mapInPandas(spliced, kind.replace("id long", "id string"))
+            .withColumn("id", F.col("id").cast("long")))
     return small.unionByName(huge).select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

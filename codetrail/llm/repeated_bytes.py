@@ -182,7 +182,9 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"), F.min("times").alias("least")).filter("contents > 1 and least = 1")
     buckets = max(8, kinds.count() // BUCKET)
     parts = (kinds.join(shared.select("anchor"), "anchor").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-             .groupBy("bucket").applyInPandas(_compare, "id long, text_hash long, start long, end long"))
+             .withColumn("id", F.col("id").cast("string"))  # pandas has no null integers
+             .groupBy("bucket").applyInPandas(_compare, "id string, text_hash long, start long, end long")
+             .withColumn("id", F.col("id").cast("long")))
     removed = (whole.unionByName(parts).distinct().groupBy(F.coalesce("id", F.lit(-1)).alias("key"), "text_hash")
                .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return (docs.withColumn("key", F.coalesce("id", F.lit(-1))).join(removed.hint("shuffle_hash"), ["key", "text_hash"], "left")

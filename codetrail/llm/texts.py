@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,19 @@ from codetrail.session import run_dir
 SPACE = b" \t\n\x0b\x0c\r"
 
 
+#: Texts that travel to a task's Python side at once.  Spark's default of 10,000
+#: rows is meant for numbers; whole documents would fill an executor.
+BATCH_ROWS = 2_000
+
+
+def _fit_batches(spark: SparkSession) -> None:
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    _fit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -29,6 +42,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     lost executor costs a read instead of a recomputation.
     """
     spark = df.sparkSession
+    _fit_batches(spark)
     path = run_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -54,6 +68,22 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
+def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of a partition that is sorted by ``keys``, one after another.
+
+    For work with a costly start, such as loading a tokenizer, that a function
+    called for each group would repeat.
+    """
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        groups = [group for _, group in frame.groupby(keys, dropna=False, sort=False)]
+        yield from groups[:-1]
+        rest = groups[-1] if groups else None
+    if rest is not None:
+        yield rest
+
+
 class Words(NamedTuple):
     """The words of some texts: each distinct word once, and where it occurs."""
 

@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from codetrail.llm.near_copies import shingle_sets
 from codetrail.llm.texts import mixed, read_corpus, slices, split_words, utf8_rows, written
@@ -143,15 +144,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _with_evidence(docs: DataFrame, text: str, model: np.ndarray, lexicon: dict[str, float]) -> DataFrame:
-    """``docs`` with its text column replaced by ``evidence``."""
-    at = docs.columns.index(text)
-    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != text), "evidence double"])
+    """``docs`` with ``evidence`` added.  ``text`` names a column, or a field of
+    the only column if that is a struct, so that no text travels twice."""
+    kind = StructType([*docs.schema.fields, StructField("evidence", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rest = [i for i in range(batch.num_columns) if i != at]
-            yield pa.record_batch([*(batch.column(i) for i in rest), pa.array(evidence(batch.column(at), model, lexicon))],
-                                  names=[*(batch.schema.names[i] for i in rest), "evidence"])
+            first = batch.column(0)
+            texts = pc.struct_field(first, text) if pa.types.is_struct(first.type) else batch.column(text)
+            yield pa.record_batch([*batch.columns, pa.array(evidence(texts, model, lexicon))], names=[*batch.schema.names, "evidence"])
     return docs.mapInArrow(run, kind)
 
 
@@ -181,7 +182,7 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = S
               .orderBy(F.desc("bad"), "mark").limit(sample).toPandas())
     odds = np.log((strong["bad"] + 0.5) / (strong["n"] - strong["bad"] + 0.5) * (n - bad) / bad)
     lexicon = dict(zip(strong["mark"], odds.astype(float)))
-    points = _with_evidence(texts, "text", model, lexicon).toPandas()
+    points = _with_evidence(texts, "text", model, lexicon).select("toxic", "evidence").toPandas()
     slope, offset = _logistic(points["evidence"].to_numpy(float), points["toxic"].to_numpy(float))
     return lexicon, slope, offset
 
@@ -197,7 +198,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     columns are not read.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _learnt_scores(docs, docs, labels, id_col, folds, held_out).select(
+    return _learnt_scores(docs, "text", docs, labels, id_col, folds, held_out).select(
         F.col("id").alias(id_col), (_fold(folds) == held_out).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
 
@@ -206,20 +207,20 @@ def _fold(folds: int):
     return F.coalesce(F.crc32(F.col("id").cast("string")) % folds, F.lit(-1))
 
 
-def _learnt_scores(scored: DataFrame, docs: DataFrame, labels: DataFrame, id_col: str, folds: int, held_out: int) -> DataFrame:
+def _learnt_scores(scored: DataFrame, text: str, docs: DataFrame, labels: DataFrame, id_col: str, folds: int, held_out: int) -> DataFrame:
     labels = labels.select(F.col(id_col).alias("id"), F.col("toxic").alias("toxic")).filter(_fold(folds) != held_out)
     model = letter_model(docs.select("text"))
     lexicon, slope, offset = learn(docs, labels, model)
-    return (_with_evidence(scored, "text", model, lexicon)
+    return (_with_evidence(scored, text, model, lexicon)
             .withColumn("score", 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   threshold: float = 0.3, folds: int = 4, held_out: int = 2) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (_learnt_scores(rows, texts, labels, id_col, folds, held_out)
+    return (_learnt_scores(rows, text_col, texts, labels, id_col, folds, held_out)
             .filter(F.col("score") < threshold).select("row.*"))
 
 

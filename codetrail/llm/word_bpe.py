@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.llm.splicing import Tokens, meeting
-from codetrail.llm.texts import read_corpus, slices, split_words
+from codetrail.llm.texts import SPACE, read_corpus, slices, split_words, whole_groups
 
 #: Texts of more characters are halved.
 PIECE_CHARS = 16_384
 #: Characters on each side of a join in the first window.
 WINDOW = 32
+_WHITE = SPACE.decode()
 
 
 def load_tokenizer(path: str):
@@ -115,19 +116,25 @@ def _with_places(tokenizer) -> Encode:
     return encode
 
 
-def encode_piece(encode: Encode, tokenizer, text: bytes) -> Piece:
-    parts = text.split()
-    # white space at an end means that the word there was not cut: an empty word stands for it
-    if not parts or text[:1].isspace():
-        parts.insert(0, b"")
-    if text[-1:].isspace():
-        parts.append(b"")
-    first, last = parts[0].decode(), parts[-1].decode()
-    return Piece(first, encode(first), word_ids(tokenizer, pa.array([b" ".join(parts[1:-1])]).cast(pa.string()))[0].as_py()
-                 if len(parts) > 1 else None, last, encode(last))
-
-
-_PIECE = ("id long, text_hash long, pieces int, piece int, first string, last string, whole boolean, middle array<int>, "
+def encode_pieces(tokenizer, texts: list[str]) -> list[Piece]:
+    encode = _with_places(tokenizer)
+    edges, middles = [], []
+    for text in texts:
+        parts = text.encode().split()
+        # white space at an end means that the word there was not cut: an empty word stands for it
+        if not parts or text[0] in _WHITE:
+            parts.insert(0, b"")
+        if text[-1:] and text[-1] in _WHITE:
+            parts.append(b"")
+        edges.append((parts[0].decode(), parts[-1].decode(), len(parts) == 1))
+        middles.append(b" ".join(parts[1:-1]).decode())
+    ids = word_ids(tokenizer, pa.array(middles, pa.string())).to_pylist()
+    return [Piece(first, encode(first), None if whole else middle, last, encode(last))
+            for (first, last, whole), middle in zip(edges, ids)]
+
+
+#: Ids pass pandas as text: integers with nulls would become floating point.
+_PIECE = ("id string, text_hash long, pieces int, piece int, first string, last string, whole boolean, middle array<int>, "
           + ", ".join(f"{w}_{c} array<int>" for w in ("first", "last") for c in ("ids", "starts", "ends")))
 
 
@@ -142,25 +149,23 @@ def _encode_short(path: str):
 def _encode_pieces(path: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
-        encode = _with_places(tokenizer)
         for frame in frames:
-            rows = []
-            for text in frame.pop("text"):
-                p = encode_piece(encode, tokenizer, text.encode())
-                rows.append((p.first, p.last, p.middle is None, p.middle or [], *p.first_tokens, *p.last_tokens))
+            rows = [(p.first, p.last, p.middle is None, p.middle or [], *p.first_tokens, *p.last_tokens)
+                    for p in encode_pieces(tokenizer, frame.pop("text").tolist())]
             names = [c.split()[0] for c in _PIECE.split(", ")[4:]]
             yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
     return run
 
 
-def _join_text(path: str):
-    def run(pieces: pd.DataFrame) -> pd.DataFrame:
+def _join_texts(path: str):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _with_places(load_tokenizer(path))
-        copies = len(pieces) // int(pieces["pieces"].iloc[0])  # of a row that occurs more than once
-        found = [Piece(r.first, Tokens(*map(list, (r.first_ids, r.first_starts, r.first_ends))), None if r.whole else list(r.middle),
-                       r.last, Tokens(*map(list, (r.last_ids, r.last_starts, r.last_ends))))
-                 for r in pieces.drop_duplicates("piece").sort_values("piece").itertuples()]
-        return pd.DataFrame({"id": [pieces["id"].iloc[0]] * copies, "ids": [join_tree(encode, found)] * copies})
+        for pieces in whole_groups(frames, ["id", "text_hash"]):
+            copies = len(pieces) // int(pieces["pieces"].iloc[0])  # of a row that occurs more than once
+            found = [Piece(r.first, Tokens(*map(list, (r.first_ids, r.first_starts, r.first_ends))), None if r.whole else list(r.middle),
+                           r.last, Tokens(*map(list, (r.last_ids, r.last_starts, r.last_ends))))
+                     for r in pieces.drop_duplicates("piece").sort_values("piece").itertuples()]
+            yield pd.DataFrame({"id": pieces["id"].iloc[:1].repeat(copies), "ids": [join_tree(encode, found)] * copies})
     return run
 
 
@@ -178,12 +183,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     count = F.pow(2, F.ceil(F.log2(F.length("text") / piece_chars))).cast("int")
     size = F.ceil(F.length("text") / F.col("pieces")).cast("int")
     long = (docs.filter(F.length("text") > piece_chars).withColumn("pieces", count)
-            .select("id", F.xxhash64("text").alias("text_hash"), "pieces", size.alias("size"), "text",
+            .select(F.col("id").cast("string").alias("id"), F.xxhash64("text").alias("text_hash"), "pieces", size.alias("size"), "text",
                     F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
             .select("id", "text_hash", "pieces", "piece", F.substring("text", F.col("piece") * F.col("size") + 1, F.col("size")).alias("text"))
             .repartition("id", "text_hash", "piece")
             .mapInPandas(_encode_pieces(tokenizer), _PIECE)
-            .groupBy("id", "text_hash").applyInPandas(_join_text(tokenizer), "id long, ids array<int>"))
+            .repartition("id", "text_hash").sortWithinPartitions("id", "text_hash")
+            .mapInPandas(_join_texts(tokenizer), "id string, ids array<int>")
+            .select(F.col("id").cast("long").alias("id"), "ids"))
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 
