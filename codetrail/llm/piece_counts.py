@@ -98,7 +98,8 @@ def count_tokens(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
     def chunked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = load_pieces(model)
-        for frame in frames:
+        # a chunk has thousands of tokens: few chunks at a time
+        for frame in (whole.iloc[i:i + 16] for whole in frames for i in range(0, len(whole), 16)):
             tokens = [_tokens(pieces, t) for t in frame["text"]]
             yield frame.assign(**{name: [getattr(t, name) for t in tokens] for name in Tokens._fields})
 

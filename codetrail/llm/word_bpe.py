@@ -149,11 +149,12 @@ def _encode_short(path: str):
 def _encode_pieces(path: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
-        for frame in frames:
+        # a piece has thousands of tokens: few pieces at a time
+        for frame in (whole.iloc[i:i + 64] for whole in frames for i in range(0, len(whole), 64)):
             rows = [(p.first, p.last, p.middle is None, p.middle or [], *p.first_tokens, *p.last_tokens)
-                    for p in encode_pieces(tokenizer, frame.pop("text").tolist())]
+                    for p in encode_pieces(tokenizer, frame["text"].tolist())]
             names = [c.split()[0] for c in _PIECE.split(", ")[4:]]
-            yield pd.concat([frame.reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
+            yield pd.concat([frame.drop(columns="text").reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
     return run
 
 
