@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from codetrail.functions.text import as_text
+from codetrail.functions.text import col
 
 # Database labels with the needles that reveal them (case-sensitive
 # substrings).  The MongoDB and Cassandra needles are each one literal string
@@ -21,25 +21,16 @@ DATABASES = (
 )
 
 
-# The same labels with every spelling as its own needle, for callers who want
-# "mongo" alone to count as MongoDB: pass it as ``databases``.
-SPLIT_DATABASES = (
-    ("MySql", ("MySql", "mysql", "MYSQL")),
-    ("PostgreSQL", ("Postgre", "postgre", "POSTGRE")),
-    ("SQLite", ("SQLite", "sqlite", "SQLITE")),
-    ("MongoDB", ("Mongo", "mongo", "MONGO")),
-    ("Cassandra", ("Cassandra", "cassandra", "CASSANDRA")),
-    ("Oracle", ("Oracle", "oracle", "ORACLE")),
-)
-
+def database_tags(text: "str | Column", databases=DATABASES) -> Column:
+    """Sorted array of labels having at least one needle in ``text``.
 
-def database_tags(content: "str | Column", databases=DATABASES) -> Column:
-    """Sorted array of labels having at least one needle in binary ``content``.
+    Binary content is decoded in a projection of its own (:func:`as_text`), or
+    every needle would decode it again.
 
-    Null content gives an empty array.  Built from ``when`` and
+    Null text gives an empty array.  Built from ``when`` and
     ``array_compact`` so it stays inside whole-stage code generation.
     """
-    text = as_text(content)
+    text = col(text)
     labels = []
     for label, needles in databases:
         cond = F.lit(False)

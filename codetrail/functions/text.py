@@ -52,6 +52,11 @@ def utc_month(ts: "str | Column") -> Column:
     return F.month(utc(ts))
 
 
+def stripped(text: "str | Column") -> Column:
+    """Without leading and trailing white space of any kind."""
+    return F.regexp_replace(col(text), r"^\s+|\s+$", "")
+
+
 def author_identity(email: "str | Column") -> Column:
     """One identity per person-ish: e-mail lower-cased, outer white space removed."""
-    return F.lower(F.trim(col(email)))
+    return F.lower(stripped(email))

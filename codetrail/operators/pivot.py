@@ -1,11 +1,10 @@
 """Long-to-wide pivots.
 
 Queries return long form (one row per key and pivot value), which scales with
-any number of values.  ``wide`` turns a long result into the wide table the
-original reports showed.  With a fixed value list (months 1..12) the pivot is
-a single aggregation; otherwise the distinct values are found first by a small
-aggregate query, capped by ``max_values`` (Spark's own pivot limit), beyond
-which the long form should be used instead.
+any number of values.  ``wide`` turns a long result into one row per key: with
+a fixed list of values (months 1..12) a column for each, otherwise one map
+column, which needs no knowledge of the values and has no largest number of
+them.
 """
 
 from __future__ import annotations
@@ -13,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_VALUES = 10000
 
-
-def wide(long: DataFrame, index: list[str], column: str, value: str,
-         values: list | None = None, max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
-    """One row per ``index`` key, one column per value of ``column``; a cell is
-    the ``value`` of that pair, null where the pair is absent."""
-    if values is None:
-        found = (long.select(column).distinct().orderBy(column)
-                 .limit(max_values + 1).collect())
-        if len(found) > max_values:
-            raise ValueError(f"{column} has more than {max_values} values; use the long form")
-        values = [r[0] for r in found]
-    return long.groupBy(*index).pivot(column, values).agg(F.first(value))
+def wide(long: DataFrame, index: list[str], column: str, value: str, values: list | None = None) -> DataFrame:
+    """One row per ``index`` key.  A cell is the ``value`` of that pair; an absent
+    pair is null, or missing from the map ``<value>_by_<column>``."""
+    if values is not None:
+        return long.groupBy(*index).pivot(column, values).agg(F.first(value))
+    pairs = F.array_sort(F.collect_list(F.struct(column, value)))
+    return long.filter(F.col(column).isNotNull()).groupBy(*index).agg(F.map_from_entries(pairs).alias(f"{value}_by_{column}"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.functions.databases import DATABASES, database_tags
+from codetrail.functions.text import as_text
 from codetrail.operators import navigation as nav
 from codetrail.plans.sql_parts import MAIN_FILES, text
 from codetrail.sources.history import History
@@ -14,7 +15,7 @@ from codetrail.sources.history import History
 def file_database_tags(spark: SparkSession, source) -> DataFrame:
     """Database labels mentioned by every distinct file content."""
     h = History.of(spark, source)
-    return h.blobs.select("blob_id", database_tags("content").alias("databases"))
+    return h.blobs.select("blob_id", as_text("content").alias("text")).select("blob_id", database_tags("text").alias("databases"))
 
 
 def _tags_sql(col: str) -> str:
@@ -37,7 +38,8 @@ def tagged_main_files(h: History) -> DataFrame:
     """
     files = nav.main_files(h)
     tags = (h.blobs.join(files.select("blob_id"), "blob_id", "left_semi")
-            .select("blob_id", F.explode(database_tags("content")).alias("database")))
+            .select("blob_id", as_text("content").alias("text"))
+            .select("blob_id", F.explode(database_tags("text")).alias("database")))
     return files.join(tags, "blob_id", "inner")
 
 

@@ -52,28 +52,24 @@ FROM tree_entries t JOIN latest l USING (repository_id, commit_hash)"""
 def file_changes_per_commit(spark: SparkSession, source) -> DataFrame:
     """Files added, deleted and modified by every main commit against its first parent.
 
-    Both trees are keyed by (repository, commit, path): the commit's own
-    entries, and its parent's entries relabelled with the child's hash.  One
-    full outer join on that key then classifies every path.
+    Own entries and the first parent's entries, relabelled with the child's
+    hash, are put together and aggregated once per path.
     """
     h = History.of(spark, source)
     commits = (nav.distinct_commits(nav.main_history(h))
                .select("repository_id", "hash", F.get(F.col("parents"), 0).alias("parent_hash")))
     entries = h.tree_entries.select("repository_id", "commit_hash", "path", "blob_id")
-    own = (entries.join(commits.select("repository_id", F.col("hash").alias("commit_hash")),
-                        ["repository_id", "commit_hash"], "left_semi")
-           .select("repository_id", F.col("commit_hash").alias("hash"), "path", "blob_id"))
-    parent = (commits.filter(F.col("parent_hash").isNotNull())
-              .join(entries.withColumnRenamed("commit_hash", "parent_hash")
-                    .withColumnRenamed("blob_id", "parent_blob"),
-                    ["repository_id", "parent_hash"])
-              .select("repository_id", "hash", "path", "parent_blob"))
-    both = own.join(parent, ["repository_id", "hash", "path"], "full_outer")
-    counts = both.groupBy("repository_id", "hash").agg(
-        F.count(F.when(F.col("parent_blob").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("blob_id").isNull(), 1)).alias("deleted"),
-        F.count(F.when(F.col("blob_id").isNotNull() & F.col("parent_blob").isNotNull()
-                       & (F.col("blob_id") != F.col("parent_blob")), 1)).alias("modified"))
+
+    def side(of: str, own: bool) -> DataFrame:
+        blob = F.struct("blob_id")  # also there when the id is null
+        return (entries.join(commits.select("repository_id", "hash", F.col(of).alias("commit_hash")), ["repository_id", "commit_hash"])
+                .select("repository_id", "hash", "path", F.when(F.lit(own), blob).alias("own"), F.when(F.lit(not own), blob).alias("parent")))
+
+    paths = (side("hash", True).unionByName(side("parent_hash", False)).groupBy("repository_id", "hash", "path")
+             .agg(F.min("own").alias("own"), F.min("parent").alias("parent")))
+    counts = paths.groupBy("repository_id", "hash").agg(
+        F.count_if(F.col("parent").isNull()).alias("added"), F.count_if(F.col("own").isNull()).alias("deleted"),
+        F.count_if(F.col("own.blob_id") != F.col("parent.blob_id")).alias("modified"))
     zero = F.lit(0).cast("long")
     return (commits.select("repository_id", "hash").join(counts, ["repository_id", "hash"], "left")
             .select("repository_id", "hash",

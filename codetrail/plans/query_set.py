@@ -8,7 +8,6 @@ finished ones and rewrites the rest.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from codetrail.operators import navigation as nav
 from codetrail.plans import activity, databases, files, languages, licenses, references, syntax
-from codetrail.session import shared_dir
+from codetrail.session import run_dir, shared_dir
 from codetrail.sources import files as fs
 from codetrail.sources.history import History
 
@@ -68,9 +67,12 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def default_output(spark: SparkSession, source) -> str:
-    """A stable folder per source, so that a rerun finds what a stopped run wrote."""
-    key = source if isinstance(source, str) else repr(id(source))
-    return f"{shared_dir(spark)}/run_query_set/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    """A folder per state of the source's files: a rerun finds what a stopped run
+    wrote, and changed tables are never answered from old results.  Loaded
+    tables have no such state and get a new folder."""
+    if not isinstance(source, str):
+        return run_dir(spark, "run_query_set")
+    return f"{shared_dir(spark)}/run_query_set/{fs.fingerprint(spark, source)[:16]}"
 
 
 def _materialise(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:

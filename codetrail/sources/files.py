@@ -3,6 +3,8 @@ Spark-supported store: local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds data files, with or without a marker."""
+    fs, p = _fs_and_path(spark, folder)
+    return bool(fs.exists(p)) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files under ``folder``."""
+    fs, p = _fs_and_path(spark, folder)
+    files, seen = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by a Spark job is complete once its job committed,
     which is when the ``_SUCCESS`` marker appears."""

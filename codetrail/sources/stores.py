@@ -79,7 +79,7 @@ def blob_store_merge(spark: SparkSession, source, store: str | None = None) -> D
     """
     store = store or run_dir(spark, "blob_store")
     h = History.of(spark, source)
-    current = (spark.read.schema(S.BLOBS).parquet(store) if fs.is_complete(spark, store)
+    current = (spark.read.schema(S.BLOBS).parquet(store) if fs.has_data(spark, store)
                else spark.createDataFrame([], S.BLOBS))
     new_blobs(current, h.blobs.select(*BLOB_STORE_COLUMNS)).write.mode("append").parquet(store)
     return spark.read.schema(S.BLOBS).parquet(store)

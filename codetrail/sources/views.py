@@ -17,9 +17,11 @@ FILE_COLUMNS = ["repository_id", "commit_hash", "path", "blob_id", "lang", "cont
 def write_by_language(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
     # sorting each task's rows by language lets a task write its language
     # folders one after another instead of keeping one open file per language
-    (files.select(*FILE_COLUMNS).sortWithinPartitions("lang")
-     .write.mode("overwrite").partitionBy("lang").parquet(out))
-    return spark.read.parquet(out).select(*FILE_COLUMNS)
+    files = files.select(*FILE_COLUMNS)
+    # a view is replaced as a whole: a language that is gone leaves no folder behind
+    (files.sortWithinPartitions("lang").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("lang").parquet(out))
+    return spark.read.schema(files.schema).parquet(out).select(*FILE_COLUMNS)
 
 
 def main_branch_files(spark: SparkSession, source, out: str | None = None) -> DataFrame:
@@ -34,7 +36,7 @@ def file_view(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Every file of every commit with its content (null when the blob is
     missing or unreadable); written partitioned by language."""
     h = History.of(spark, source)
-    files = nav.with_content(h.tree_entries, h)
+    files = nav.with_content(h.tree_entries.distinct(), h)
     return write_by_language(spark, files, out or run_dir(spark, "file_view"))
 
 
@@ -44,4 +46,4 @@ FROM main_files f LEFT JOIN blobs b ON f.blob_id = b.blob_id"""
 
 FILE_VIEW_SQL = """
 SELECT t.repository_id, t.commit_hash, t.path, t.blob_id, t.lang, b.content
-FROM tree_entries t LEFT JOIN blobs b ON t.blob_id = b.blob_id"""
+FROM (SELECT DISTINCT * FROM tree_entries) t LEFT JOIN blobs b ON t.blob_id = b.blob_id"""

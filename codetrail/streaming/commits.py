@@ -39,7 +39,8 @@ def _overwrite_batch(target: str):
 def surviving_row_order():
     """Ordering whose minimum is the surviving row of a key: greatest
     committer_date, then greatest index, then smallest message, nulls last."""
-    return F.struct((-F.unix_micros("committer_date")).alias("d"), (-F.col("index")).alias("i"),
+    return F.struct(F.col("committer_date").isNull().alias("d_null"), (-F.unix_micros("committer_date")).alias("d"),
+                    F.col("index").isNull().alias("i_null"), (-F.col("index")).alias("i"),
                     F.col("message").isNull().alias("m_null"), F.col("message").alias("m"))
 
 

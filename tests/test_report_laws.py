@@ -26,7 +26,9 @@ def test_wide_cells_sum_to_long_total(spark, sf001, wide_fn, long_fn, index, val
     wide = wide_fn(spark, sf001)
     cells = [c for c in wide.columns if c not in index]
     long_total = long.agg(F.coalesce(F.sum(value), F.lit(0))).first()[0]
-    sums = wide.agg(*[F.coalesce(F.sum(F.col(f"`{c}`")), F.lit(0)) for c in cells]).first() if cells else []
+    total = {c: F.aggregate(F.map_values(c), F.lit(0).cast("long"), lambda a, b: a + b) if kind.startswith("map") else F.col(f"`{c}`")
+             for c, kind in wide.dtypes if c in cells}
+    sums = wide.agg(*[F.coalesce(F.sum(t), F.lit(0)) for t in total.values()]).first()
     wide_total = sum(sums)
     assert wide_total == long_total
     assert wide.count() == long.select(*index).distinct().count()
