@@ -151,9 +151,9 @@ def select_nodes(nodes: DataFrame, steps: list[Step] | tuple[Step, ...],
     """Nodes reached by ``steps``; each node once, all node columns kept.
 
     ``within`` (a DataFrame with a blob_id column) limits the selection to
-    those blobs.  Only the first step is joined with it: every later step
-    keeps candidates by their link to the current node set, which already
-    lies inside those blobs, so the limiting subplan is evaluated once.
+    those blobs.  The first step and every descendant step are joined with
+    it, so that no scan in document order sorts nodes of other blobs.  Child
+    steps are joins with the current node set, which lies inside those blobs.
     """
     if not steps:
         raise ValueError("a path needs at least one step")
@@ -169,6 +169,8 @@ def select_nodes(nodes: DataFrame, steps: list[Step] | tuple[Step, ...],
         if step.axis == CHILD:
             current = children_of(candidates, current)
         else:
+            if within is not None:
+                candidates = candidates.join(within.select("blob_id"), "blob_id", "left_semi")
             current = descendants_of(candidates, current, chunk)
         current = _narrow(current, nodes, step, chunk)
     return current
@@ -199,13 +201,8 @@ def tokens_per_blob(selected: DataFrame, out: str = "tokens") -> DataFrame:
             .select("blob_id", F.col("__items.token").alias(out)))
 
 
-def subtree_sizes(nodes: DataFrame) -> DataFrame:
-    """Number of nodes per blob."""
-    return nodes.groupBy("blob_id").agg(F.count(F.lit(1)).alias("nodes"))
-
-
 __all__ = [
     "Step", "child", "descendant", "node_test", "select_nodes", "children_of",
     "descendants_of", "parents_of", "union_nodes", "nodes_of_blobs",
-    "count_per_blob", "tokens_per_blob", "subtree_sizes",
+    "count_per_blob", "tokens_per_blob",
 ]
