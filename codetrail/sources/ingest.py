@@ -51,6 +51,8 @@ def ingest_history(spark: SparkSession, source: str, out: str | None = None,
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
 
 
+COMMIT_KEY = ["repository_id", "reference_name", "hash"]
+
 CHECK_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
     T.StructField("violations", T.LongType()),
@@ -64,7 +66,7 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
     predicate), so exact repeats are reduced after filtering, on the few
     offending rows, instead of deduplicating whole tables first.
     """
-    commit_keys = h.commits.select("repository_id", "reference_name", "hash")
+    commit_keys = h.commits.select(*COMMIT_KEY)
 
     parent = h.nodes.select(F.col("blob_id").alias("__pblob"), F.col("pre").alias("__ppre"),
                             F.col("last").alias("__plast"))
@@ -77,10 +79,10 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
     # a key has several distinct rows exactly when its smallest and largest
     # rows differ: one map-side combined aggregation, no full deduplication
     row = F.struct(*[c for c in h.commits.columns])
-    conflict_keys = (h.commits.groupBy("repository_id", "reference_name", "hash")
+    conflict_keys = (h.commits.groupBy(*COMMIT_KEY)
                      .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
                      .filter(F.col("__lo") != F.col("__hi"))
-                     .select("repository_id", "reference_name", "hash"))
+                     .select(*COMMIT_KEY))
     index_gaps = (h.commits.select("repository_id", "reference_name", "index").distinct()
                   .groupBy("repository_id", "reference_name")
                   .agg(F.count(F.lit(1)).alias("distinct_indexes"),
@@ -100,7 +102,7 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
                                                   "left_anti").distinct(),
         "node_unknown_blob": h.nodes.join(h.blobs.select("blob_id"), "blob_id", "left_anti").distinct(),
         "node_bad_interval": bad_interval,
-        "commit_conflict": conflict_keys,
+        "commit_conflict": h.commits.join(conflict_keys, COMMIT_KEY, "left_semi").distinct(),
         "index_gap": index_gaps,
     }
 
@@ -114,7 +116,9 @@ def validate_history(spark: SparkSession, source, out: str | None = None) -> Dat
     for name, offending in integrity_checks(h).items():
         path = f"{out}/quarantine/{name}"
         offending.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        found = spark.read.schema(offending.schema).parquet(path)
+        # rows in conflict are one violation of their key
+        counts.append((name, (found.select(*COMMIT_KEY).distinct() if name == "commit_conflict" else found).count()))
     checks_path = f"{out}/checks"
     spark.createDataFrame(counts, CHECK_SCHEMA).coalesce(1).write.mode("overwrite").parquet(checks_path)
     return spark.read.schema(CHECK_SCHEMA).parquet(checks_path)

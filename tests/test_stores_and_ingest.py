@@ -62,6 +62,8 @@ def test_validate_finds_planted_violations(spark, scratch):
     assert got["index_gap"] == 1
     assert got["ref_without_commit"] == 0
     assert spark.read.parquet(f"{scratch}/v/quarantine/node_unknown_blob").count() == 1
+    conflict = spark.read.parquet(f"{scratch}/v/quarantine/commit_conflict").collect()
+    assert {r.message for r in conflict} == {"FIX", "other text"}   # whole rows, one violation
 
 
 def test_refs_merge_replaces_moved_and_deletes_missing(spark, scratch):
