@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codetrail.functions.text import author_identity, mentions_fix, utc_month, utc_year
+from codetrail.functions.text import author_identity, mentions_fix, utc, utc_month, utc_year
 from codetrail.operators import navigation as nav
 from codetrail.plans.sql_parts import MAIN_FILES, MAIN_HISTORY, utc_month as sql_month, utc_year as sql_year
 from codetrail.sources.history import History
@@ -219,6 +219,23 @@ SELECT lower(trim(author_email)) AS author, min(author_date) AS first_commit,
 FROM commits GROUP BY 1"""
 
 
+def author_tenure_per_project(spark: SparkSession, source) -> DataFrame:
+    """How long each author has been active in each repository: first and last
+    main-branch commit, and the days between their UTC dates."""
+    history = nav.main_history(History.of(spark, source))
+    return (history.groupBy("repository_id", author_identity("author_email").alias("author"))
+            .agg(F.min("committer_date").alias("first_commit"), F.max("committer_date").alias("last_commit"))
+            .withColumn("days", F.date_diff(F.to_date(utc("last_commit")), F.to_date(utc("first_commit")))))
+
+
+AUTHOR_TENURE_PER_PROJECT_SQL = "WITH " + MAIN_HISTORY + """
+SELECT repository_id, lower(trim(author_email)) AS author,
+       min(committer_date) AS first_commit, max(committer_date) AS last_commit,
+       CAST(date_diff('day', CAST(min(committer_date) AT TIME ZONE 'UTC' AS DATE),
+                      CAST(max(committer_date) AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days
+FROM main_history GROUP BY 1, 2"""
+
+
 def _author_commit_counts(h: History) -> DataFrame:
     history = nav.main_history(h).select("repository_id", "hash",
                                          author_identity("author_email").alias("author"))

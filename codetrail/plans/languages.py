@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from codetrail.functions.build import build_system
 from codetrail.functions.text import utc_year as year_of
 from codetrail.operators import navigation as nav
-from codetrail.plans.sql_parts import MAIN_FILES, MAIN_HISTORY, utc_year
-from codetrail.sources.history import History
+from codetrail.plans.sql_parts import MAIN_FILES, MAIN_HISTORY, URL_REPOS, utc_year
+from codetrail.sources.history import History, read_snapshot
+
+TEST_FOLDERS = ("test", "tests", "spec", "__tests__")
 
 
 def most_used_languages(spark: SparkSession, source, n: int = 10) -> DataFrame:
@@ -59,11 +61,6 @@ FROM main_files WHERE lang IS NOT NULL
 GROUP BY repository_id HAVING bool_or(lang = 'Gradle')"""
 
 
-def count_rows(df: DataFrame, name: str = "rows") -> DataFrame:
-    """The number of rows of a result as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def java_build_systems(spark: SparkSession, source) -> DataFrame:
     """Number of repositories per build system among main files."""
     files = nav.main_files(History.of(spark, source))
@@ -112,6 +109,37 @@ SELECT repository_id, lang, files, bytes,
 FROM per_lang"""
 
 
+def test_file_share(files: DataFrame, test_folders: tuple[str, ...] = TEST_FOLDERS) -> DataFrame:
+    """Files and test files per repository and language, from repository_id, path, lang.
+
+    A test file lies under a folder of such a name at any depth, whatever its
+    case; its own name doesn't count.  A null language is a group of its own.
+    """
+    parts = F.split(F.lower("path"), "/")
+    folders = F.slice(parts, F.lit(1), F.size(parts) - 1)
+    in_tests = F.arrays_overlap(folders, F.array(*(F.lit(name.lower()) for name in test_folders)))
+    return (files.dropDuplicates(["repository_id", "path"]).groupBy("repository_id", "lang")
+            .agg(F.count(F.lit(1)).alias("files"), F.count_if(in_tests).alias("test_files"))
+            .withColumn("share", F.col("test_files") / F.col("files")))
+
+
+def test_file_share_per_project(spark: SparkSession, folder: str,
+                                test_folders: tuple[str, ...] = TEST_FOLDERS) -> DataFrame:
+    """How much of each repository's current main branch is test code, per language."""
+    repositories = nav.url_repositories(History.of(spark, folder))
+    return test_file_share(read_snapshot(spark, folder).join(repositories, "repository_id", "left_semi"), test_folders)
+
+
+TEST_FILE_SHARE_PER_PROJECT_SQL = "WITH " + URL_REPOS + """,
+files AS (
+  SELECT DISTINCT repository_id, path, lang,
+         list_has_any(string_split(lower(path), '/')[:-2], ['test', 'tests', 'spec', '__tests__']) AS in_tests
+  FROM snapshot_files WHERE repository_id IN (SELECT repository_id FROM url_repos))
+SELECT repository_id, lang, count(*) AS files, count(*) FILTER (WHERE in_tests) AS test_files,
+       count(*) FILTER (WHERE in_tests) / count(*) AS share
+FROM files GROUP BY 1, 2"""
+
+
 def file_extension(path: str) -> F.Column:
     """Lower-cased text after the last dot of the file's base name; '' when
     the base name has no dot (``Makefile``) or ends in one."""

@@ -62,6 +62,14 @@ NODES = T.StructType([
     T.StructField("props", T.ArrayType(PROP)),
 ])
 
+#: The current files of every main branch, listed by a later crawl.
+SNAPSHOT_FILES = T.StructType([
+    T.StructField("repository_id", S),
+    T.StructField("path", S),
+    T.StructField("blob_id", S),
+    T.StructField("lang", S),
+])
+
 TABLES = {
     "repositories": REPOSITORIES,
     "refs": REFS,

@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).schema(declared).load(path)
 
 
+def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current main-branch files of a folder that holds such a listing beside its history."""
+    return spark.read.schema(S.SNAPSHOT_FILES).parquet(table_path(folder, "snapshot_files"))
+
+
 @dataclass(frozen=True)
 class History:
     """DataFrames of one collection of repositories.

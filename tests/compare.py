@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("repositories", "refs", "commits", "tree_entries", "blobs", "nodes")
+TABLES = ("repositories", "refs", "commits", "tree_entries", "blobs", "nodes", "snapshot_files")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -16,6 +16,8 @@ CASES = {
     "java_build_systems": (languages.java_build_systems, languages.JAVA_BUILD_SYSTEMS_SQL),
     "language_share_per_project": (languages.language_share_per_project,
                                    languages.LANGUAGE_SHARE_PER_PROJECT_SQL),
+    "test_file_share_per_project": (languages.test_file_share_per_project,
+                                    languages.TEST_FILE_SHARE_PER_PROJECT_SQL),
     "language_trend_by_year": (languages.language_trend_by_year, languages.LANGUAGE_TREND_BY_YEAR_SQL),
     "largest_files_per_language": (languages.largest_files_per_language,
                                    languages.LARGEST_FILES_PER_LANGUAGE_SQL),
@@ -32,6 +34,8 @@ CASES = {
                                     activity.COMMITS_PER_COMMITTER_MONTH_SQL),
     "commits_per_month": (activity.commits_per_month, activity.COMMITS_PER_MONTH_SQL),
     "author_activity": (activity.author_activity, activity.AUTHOR_ACTIVITY_SQL),
+    "author_tenure_per_project": (activity.author_tenure_per_project,
+                                  activity.AUTHOR_TENURE_PER_PROJECT_SQL),
     "top_authors_per_project": (activity.top_authors_per_project, activity.TOP_AUTHORS_PER_PROJECT_SQL),
     "bus_factor_per_project": (activity.bus_factor_per_project, activity.BUS_FACTOR_PER_PROJECT_SQL),
     "fix_commit_share_by_year": (activity.fix_commit_share_by_year, activity.FIX_COMMIT_SHARE_BY_YEAR_SQL),

@@ -48,6 +48,30 @@ def test_created_year_and_committers(h, spark):
     assert as_set(activity.committers_per_project(spark, h)) == {("r1", 2), ("r2", 2)}
 
 
+def test_author_tenure_ignores_case_and_spaces_of_emails(h, spark):
+    got = as_set(activity.author_tenure_per_project(spark, h).select("repository_id", "author", "days"))
+    assert got == {("r1", "ann@x.example", 671), ("r1", "bob@x.example", 0),
+                   ("r2", "ann@x.example", 0), ("r2", "bob@x.example", 0)}
+
+
+def test_scalar_reports(h, spark):
+    from codetrail.plans import reports
+    one = lambda query: query(spark, h).first()[0]
+    assert one(reports.projects_multi_language_count) == 2
+    assert one(reports.projects_using_language_count) == 1      # r1 has a Gradle file
+    assert one(reports.lang_projects_active_in_year_count) == 2
+    assert one(reports.fix_commits_touching_lang_count) == 2
+    assert one(reports.projects_multi_license_count) == 1
+
+
+def test_share_of_test_files(spark):
+    # paths made up for the test
+    files = spark.createDataFrame(
+        [("r", "src/Tests/a.py", "Python"), ("r", "src/latest/b.py", "Python"), ("r", "test", "Python"),
+         ("r", "src/Tests/a.py", "Python"), ("r", "spec/x", None)], "repository_id string, path string, lang string")
+    assert as_set(languages.test_file_share(files)) == {("r", "Python", 3, 1, 1 / 3), ("r", None, 1, 1, 1.0)}
+
+
 def test_commits_in_lang_projects_and_total(h, spark):
     assert as_set(activity.commits_in_lang_projects(spark, h, "Shell")) == {("r1", 3)}
     assert activity.commits_in_lang_projects_total(spark, h, "Rust").first()[0] == 0
