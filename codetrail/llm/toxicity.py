@@ -16,6 +16,7 @@ Scores rest on restored words.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from codetrail.llm.near_copies import shingle_sets
-from codetrail.llm.texts import mixed, read_corpus, slices, split_words, utf8_rows, written
+from codetrail.llm.texts import Words, mixed, read_corpus, slices, split_words, utf8_rows, written
 
 #: Labelled documents used for learning, at most.
 SAMPLE = 20_000
@@ -36,7 +37,13 @@ LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: Log-probabilities of the channel: a look-alike, a repeated letter, a separator.
 SWAP, REPEAT, SEPARATOR = -1.0, -0.5, -0.5
 
-_SPACED = re.compile(rb"(?<!\S)[!-~](?: [!-~]){2,}(?!\S)")
+#: Letters that are words of their own in English, German, French or Spanish.
+ONE_LETTER_WORDS = frozenset("aàeioôuy")
+#: Longer words are known by their beginnings alone if it is unsure where they end.
+LONGEST = 30
+
+_OUTER = ".,;:?\"'()[]{}<>#%&=~^`/\\"
+_MANY = re.compile(r"(.)\1{3,}", re.S)
 _DISGUISED = re.compile(r"[^\W\d_][^\w\s']*[\d@$!|+*]+[^\w\s]*[^\W\d_]|^[@$!|+\d][^\W\d_]|\$\$$|([^\W\d_])\1\1|^[^\W\d_]([._\-][^\W\d_]){2}")
 _LETTERS = np.zeros(256, np.int32)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
@@ -68,23 +75,32 @@ def letter_model(texts: DataFrame) -> np.ndarray:
     return np.log(likely).astype(np.float32)
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The letters most likely meant by a disguised word (Viterbi over its lattice)."""
-    paths = {(0, 0, 0): (0.0, "")}  # by the last three letters, the best way there
-    for char in word:
+def restore(word: str, model: np.ndarray) -> tuple[str, list[int]]:
+    """The letters most likely meant by a disguised word (Viterbi over its lattice), and the place of each in the word."""
+    cells = memoryview(model.reshape(-1))
+    paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}  # by the last three letters, the best way there
+    for at, char in enumerate(word):
         letters = char if char.isalpha() else LOOKS_LIKE.get(char, "")
-        reached: dict[tuple, tuple[float, str]] = {}
-        for last, (score, text) in paths.items():
-            steps = [(last, score + (SEPARATOR if not letters else REPEAT), text)] if not letters or text[-1:] in letters and text else []
+        reached: dict[int, tuple[float, tuple | None]] = {}
+        for last, (score, path) in paths.items():
+            steps = []
+            if not letters:
+                steps.append((last, score + SEPARATOR, path))
+            elif path and path[2] in letters:
+                steps.append((last, score + REPEAT, path))
             for letter in letters:
-                code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                steps.append(((*last[1:], code), score + float(model[(*last, code)]) + (0.0 if letter == char else SWAP), text + letter))
+                cell = last * 27 + (ord(letter) - 96 if "a" <= letter <= "z" else 0)
+                steps.append((cell % 27 ** 3, score + cells[cell] + (0.0 if letter == char else SWAP), (path, at, letter)))
             for state, total, meant in steps:
                 if state not in reached or total > reached[state][0]:
                     reached[state] = total, meant
         paths = reached
-    ends = {s: total + float(model[(*s, 0)]) for s, (total, _) in paths.items()}
-    return paths[max(ends, key=ends.get)][1]
+    _, path = paths[max(paths, key=lambda last: paths[last][0] + cells[last * 27])]
+    found = []
+    while path:
+        path, *step = path
+        found.append(step)
+    return "".join(letter for _, letter in reversed(found)), [at for at, _ in reversed(found)]
 
 
 def marks(word: str) -> list[str]:
@@ -96,17 +112,44 @@ def meanings(token: str, model: np.ndarray) -> list[str]:
     """Marks of the words that a token holds, as written and as restored."""
     word = token.lower()
     plain = [w for w in re.split(r"[\W\d_]+", word) if w]
-    core = word.strip(".,;:?\"'()[]{}<>#%&=~^`/\\")
+    core = word.strip(_OUTER)
     if _DISGUISED.search(core):
-        plain.append(restore(core, model))
+        plain.append(restore(core, model)[0])
     return [m for w in plain for m in marks(w)]
 
 
-def _respelled(texts: pa.Array) -> pa.Array:
-    """Texts followed by their spelled-out words ("a b c") in one piece."""
-    found = [[s.replace(b" ", b"") for s in _SPACED.findall(t)] for t in utf8_rows(texts)]
-    extra = pa.array([b" ".join([b"", *f]).decode() for f in found], pa.string())
-    return pc.binary_join_element_wise(texts.cast(pa.string()), extra, "")
+def spelled_out(words: Words) -> list[tuple[int, str]]:
+    """Runs of three and more single characters between white space, as (number of the text, characters)."""
+    cores = {k: w.lower().strip(_OUTER) for k, w in enumerate(words.distinct.to_pylist()) if len(w) <= 4}
+    single = np.zeros(len(words.distinct) + 1, bool)
+    single[[k for k, core in cores.items() if len(core) <= 1]] = True
+    alone = single[words.index]
+    text = np.repeat(np.arange(len(words.counts)), words.counts)
+    cut = np.flatnonzero(np.concatenate([[True], (alone[1:] != alone[:-1]) | (text[1:] != text[:-1]), [True]])) if len(text) else np.zeros(1, int)
+    runs = [(a, b) for a, b in zip(cut[:-1], cut[1:]) if b - a >= 3 and alone[a]]
+    found = [(int(text[a]), _MANY.sub(r"\1\1\1", "".join(cores[k] for k in words.index[a:b]))) for a, b in runs]
+    return [(k, run) for k, run in found if any(map(str.isalpha, run))]
+
+
+def strongest(run: str, begins: list[int], ends: list[int], model: np.ndarray, lexicon: dict[str, float]) -> float:
+    """The strongest mark among words that may begin and end at given places of a run of characters.
+
+    The run is read as written and as restored.  A word has a letter at least, and
+    one of three letters needs an end of the run or a one-letter word on both
+    sides: many harmless words have such a word inside.
+    """
+    best = 0.0
+    real = [k for k, char in enumerate(run) if char.isalpha()]
+    for letters, places in (("".join(run[k] for k in real), real), restore(run, model)):
+        starts, stops = (sorted({bisect_left(places, k) for k in at}) for at in (begins, ends))
+        free = {0, len(letters)} | ({1} if letters[:1] in ONE_LETTER_WORDS else set()) | ({len(letters) - 1} if letters[-1:] in ONE_LETTER_WORDS else set())
+        for a in starts:
+            till = bisect_left(stops, a + LONGEST + 1)
+            for b, mark in (*((a + k, letters[a:a + k]) for k in (4, 5, 6) if a + k <= len(letters)),
+                            *((b, letters[a:b] + "$") for b in stops[bisect_left(stops, a + 3):till] if b - a > 3 or {a, b} <= free)):
+                if lexicon.get(mark, 0.0) > best and any(run[k].isalpha() for k in places[a:b]):
+                    best = lexicon[mark]
+    return best
 
 
 def _learn_rows(model: np.ndarray):
@@ -114,9 +157,12 @@ def _learn_rows(model: np.ndarray):
         seeds = mixed(np.arange(1, 4, dtype=np.uint64))
         for batch in slices(batches, 200):
             texts = batch.column(0).fill_null("")
-            words = split_words(_respelled(texts))
+            words = split_words(texts)
             of_word = [meanings(w, model) for w in words.distinct.to_pylist()]
-            found = [sorted({m for k in np.unique(at) for m in of_word[k]}) for at in words.per_text(words.index)]
+            found = [{m for k in np.unique(at) for m in of_word[k]} for at in words.per_text(words.index)]
+            for k, run in spelled_out(words):  # only whole runs teach: where else a word begins is unsure
+                found[k].update(meanings(run, model))
+            found = [sorted(f) for f in found]
             # three min-hashes of word shingles: near copies share most of them
             low = [[int(mixed(h ^ s).min() >> np.uint64(1)) if len(h) else 0 for s in seeds] for h in shingle_sets(texts)]
             yield pa.record_batch([batch.column(1), pa.array(found, pa.list_(pa.string())),
@@ -127,10 +173,13 @@ def _learn_rows(model: np.ndarray):
 
 def evidence(texts: pa.Array, model: np.ndarray, lexicon: dict[str, float]) -> np.ndarray:
     """Of each text its strongest mark, and a little for more of them."""
-    words = split_words(_respelled(texts.fill_null("")))
+    words = split_words(texts)
     strength = np.array([max((lexicon.get(m, 0.0) for m in meanings(w, model)), default=0.0)
                          for w in words.distinct.to_pylist()] or [0.0])
     found = [strength[at] for at in words.per_text(words.index)]
+    for k, run in spelled_out(words) if lexicon else ():
+        anywhere = list(range(len(run) + 1))
+        found[k] = np.append(found[k], strongest(run, anywhere, anywhere, model, lexicon))
     return np.array([f.max(initial=0.0) + 0.5 * np.log1p(np.count_nonzero(f)) for f in found])
 
 

@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +174,15 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert found.join(docs, "doc_id").filter("predicted != toxic").isEmpty() and found.count() == docs.count()
 
 
+def test_spelled_out_words_are_found_between_others():
+    # the insults are made up: "grobnak", "zülfit" and "arb"
+    model, lexicon = np.zeros((27,) * 4, np.float32), {"grobnak$": 3.0, "zülfit$": 3.0, "arb$": 3.0}
+    toxic = ["you are a g r o b n a k", "you are a g r o b n a k a", "z ü l f i t", "so\ng\nr\no\nb\nn\na\nk", "a  g \t r  o  b  n  a  k.", "g r 0 b n a k", "a a r b"]
+    clean = [None, "", "a b c d e f g", "1 2 3 4 5", "c a r b o n", "g r o b", "g r o", "b n a k"]
+    found = toxicity.evidence(pa.array(toxic + clean), model, lexicon)
+    assert (found > 0).tolist() == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_aliases_inherit_blocks(spark):
     page = '<link rel="canonical" href="%s">'
     pages = spark.createDataFrame([
