@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +44,15 @@ LONGEST = 30
 
 _OUTER = ".,;:?\"'()[]{}<>#%&=~^`/\\"
 _MANY = re.compile(r"(.)\1{3,}", re.S)
-_DISGUISED = re.compile(r"[^\W\d_][^\w\s']*[\d@$!|+*]+[^\w\s]*[^\W\d_]|^[@$!|+\d][^\W\d_]|\$\$$|([^\W\d_])\1\1|^[^\W\d_]([._\-][^\W\d_]){2}")
+# a doubled letter, a look-alike anywhere, or a separator inside
+_DISGUISED = re.compile(r"([^\W\d_])\1|[013-57-9@$!|+*]|[^\W_][\W_]+[^\W_]")
+_REPEATED = re.compile(r"(.)\1+", re.S)
+_NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
+_SEPARATOR = re.compile(r"[^\w@$!|+*]|[_26]")
+_AROUND = re.compile(r"^[!|+*]+|[!|+*]+$")
+# "he'll" and "l'ami" are not disguised
+_SHORT_FORM = re.compile(r"^(?:[cdjlmnst]|qu)['\u2019](?=\w)|(?<=\w)['\u2019](?:s|t|d|m|ll|re|ve)$")
 _LETTERS = np.zeros(256, np.int32)
 _LETTERS[97:123] = _LETTERS[65:91] = np.arange(1, 27)
 
@@ -80,6 +88,12 @@ def restore(word: str, model: np.ndarray) -> tuple[str, list[int]]:
     cells = memoryview(model.reshape(-1))
     paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}  # by the last three letters, the best way there
     for at, char in enumerate(word):
+        if len(paths) == 1 and char.isalpha():
+            (last, (score, path)), = paths.items()
+            if not path or path[2] != char:  # no choice here
+                cell = last * 27 + (ord(char) - 96 if "a" <= char <= "z" else 0)
+                paths = {cell % 27 ** 3: (score + cells[cell], (path, at, char))}
+                continue
         letters = char if char.isalpha() else LOOKS_LIKE.get(char, "")
         reached: dict[int, tuple[float, tuple | None]] = {}
         for last, (score, path) in paths.items():
@@ -108,14 +122,46 @@ def marks(word: str) -> list[str]:
     return [word + "$", *(word[:k] for k in (4, 5, 6) if len(word) >= k)] if len(word) >= 3 else []
 
 
+def disguised(token: str) -> str:
+    """The part of a lower-case token that may hide a word; empty if it can only be read as written."""
+    core = _SHORT_FORM.sub("", token.strip(_OUTER))
+    return _MANY.sub(r"\1\1\1", core) if _DISGUISED.search(core) and _LETTER.search(core) else ""
+
+
+def written_words(word: str) -> list[str]:
+    return [word] if word.isalpha() else [w for w in _NO_LETTERS.split(word) if w]
+
+
 def meanings(token: str, model: np.ndarray) -> list[str]:
     """Marks of the words that a token holds, as written and as restored."""
     word = token.lower()
-    plain = [w for w in re.split(r"[\W\d_]+", word) if w]
-    core = word.strip(_OUTER)
-    if _DISGUISED.search(core):
-        plain.append(restore(core, model)[0])
-    return [m for w in plain for m in marks(w)]
+    core = disguised(word)
+    return [m for w in (*written_words(word), *([restore(core, model)[0]] if core else ())) for m in marks(w)]
+
+
+def head(word: str) -> str:
+    """The first two letters without repeats; restoring a word of letters only keeps them."""
+    return _REPEATED.sub(r"\1", word)[:2]
+
+
+def strength_of(token: str, model: np.ndarray, lexicon: dict[str, float], heads: set[str]) -> float:
+    """The strongest mark of a token.  A disguised word may begin and end at any separator.
+
+    ``heads`` has the head of every mark: words without one need no restoring.
+    """
+    word = token.lower()
+    core, words, best = disguised(word), written_words(word), 0.0
+    if core.isalpha():
+        if head(core) in heads:
+            words.append(restore(core, model)[0])
+    elif core:
+        cuts = {0, len(core), *(k for found in _SEPARATOR.finditer(core) for k in found.span())}
+        cuts.update(k for found in _AROUND.finditer(core) for k in range(found.start(), found.end() + 1))  # "!" may be a letter or not
+        best = strongest(core, cuts, model, lexicon)
+    for w in words:
+        for mark in marks(w):
+            best = max(best, lexicon.get(mark, 0.0))
+    return best
 
 
 def spelled_out(words: Words) -> list[tuple[int, str]]:
@@ -131,8 +177,8 @@ def spelled_out(words: Words) -> list[tuple[int, str]]:
     return [(k, run) for k, run in found if any(map(str.isalpha, run))]
 
 
-def strongest(run: str, begins: list[int], ends: list[int], model: np.ndarray, lexicon: dict[str, float]) -> float:
-    """The strongest mark among words that may begin and end at given places of a run of characters.
+def strongest(run: str, cuts: Iterable[int], model: np.ndarray, lexicon: dict[str, float]) -> float:
+    """The strongest mark among words that may begin and end at the cuts of a run of characters.
 
     The run is read as written and as restored.  A word has a letter at least, and
     one of three letters needs an end of the run or a one-letter word on both
@@ -141,12 +187,12 @@ def strongest(run: str, begins: list[int], ends: list[int], model: np.ndarray, l
     best = 0.0
     real = [k for k, char in enumerate(run) if char.isalpha()]
     for letters, places in (("".join(run[k] for k in real), real), restore(run, model)):
-        starts, stops = (sorted({bisect_left(places, k) for k in at}) for at in (begins, ends))
+        edges = sorted({bisect_left(places, k) for k in cuts})
         free = {0, len(letters)} | ({1} if letters[:1] in ONE_LETTER_WORDS else set()) | ({len(letters) - 1} if letters[-1:] in ONE_LETTER_WORDS else set())
-        for a in starts:
-            till = bisect_left(stops, a + LONGEST + 1)
+        for a in edges:
+            till = bisect_left(edges, a + LONGEST + 1)
             for b, mark in (*((a + k, letters[a:a + k]) for k in (4, 5, 6) if a + k <= len(letters)),
-                            *((b, letters[a:b] + "$") for b in stops[bisect_left(stops, a + 3):till] if b - a > 3 or {a, b} <= free)):
+                            *((b, letters[a:b] + "$") for b in edges[bisect_left(edges, a + 3):till] if b - a > 3 or {a, b} <= free)):
                 if lexicon.get(mark, 0.0) > best and any(run[k].isalpha() for k in places[a:b]):
                     best = lexicon[mark]
     return best
@@ -174,12 +220,11 @@ def _learn_rows(model: np.ndarray):
 def evidence(texts: pa.Array, model: np.ndarray, lexicon: dict[str, float]) -> np.ndarray:
     """Of each text its strongest mark, and a little for more of them."""
     words = split_words(texts)
-    strength = np.array([max((lexicon.get(m, 0.0) for m in meanings(w, model)), default=0.0)
-                         for w in words.distinct.to_pylist()] or [0.0])
+    heads = {head(mark.rstrip("$")) for mark in lexicon}
+    strength = np.array([strength_of(w, model, lexicon, heads) if lexicon else 0.0 for w in words.distinct.to_pylist()] or [0.0])
     found = [strength[at] for at in words.per_text(words.index)]
     for k, run in spelled_out(words) if lexicon else ():
-        anywhere = list(range(len(run) + 1))
-        found[k] = np.append(found[k], strongest(run, anywhere, anywhere, model, lexicon))
+        found[k] = np.append(found[k], strongest(run, range(len(run) + 1), model, lexicon))
     return np.array([f.max(initial=0.0) + 0.5 * np.log1p(np.count_nonzero(f)) for f in found])
 
 

@@ -183,6 +183,15 @@ def test_spelled_out_words_are_found_between_others():
     assert (found > 0).tolist() == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_words_with_doubled_letters_and_separators_are_restored():
+    # the insults are made up: "grobnak", "zulfi" and "hell"
+    model, lexicon = np.full((27,) * 4, -3.0, np.float32), {"grobnak$": 3.0, "zulfi$": 3.0, "hell$": 3.0}
+    toxic = ["ggrobnak", "groobnakk", "gro.bnak", "so,gro-bn.ak/you", "grobn4k", "gro\u00a0bnak", "*gr0bnak*", "zulf!", "zul-f!!", "he.ll", "l'gro'bnak"]
+    clean = ["he'll", "he\u2019ll", "hel", "bnak.gro", "2024-01-05", "!!!", "shello"]
+    found = toxicity.evidence(pa.array(toxic + clean), model, lexicon)
+    assert (found > 0).tolist() == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_aliases_inherit_blocks(spark):
     page = '<link rel="canonical" href="%s">'
     pages = spark.createDataFrame([
