@@ -204,6 +204,20 @@ def test_aliases_inherit_blocks(spark):
         (5, "a.example.net", "/en/1", "example.net/en/", "allow"), (6, "c.org", "/fr/1", "org/fr/", "allow"), (7, "d.org", "/en", None, "allow")]
 
 
+def test_aliases_match_however_they_are_written(spark):
+    # (page, canonical target, address of the blocked page it means)
+    cases = [("http://a.org/1", "http://b.org/x?p=1&amp;copy=2&copy=3", "http://b.org/x?p=1&copy=2&copy=3"), ("http://a.org/2", "HTTP://B.org/Two", "http://b.ORG/Two#top"),
+             ("https://a.org/3", "//b.org/three", "https://b.org/three"), ("http://a.org/d/4", "page.html", "http://a.org/d/page.html"),
+             ("http://a.org/d/5", "./x", "http://a.org/d/x"), ("http://a.org/d/6?p=1", "?p=2", "http://a.org/d/6?p=2"),
+             ("http://a.org/d/7", "../y", "http://a.org/y"), ("http://a.org/8", "http://c.org", "http://c.org/")]
+    pages = spark.createDataFrame([(k, url, f'<link rel="canonical" href="{to}">') for k, (url, to, _) in enumerate(cases)]
+                                  + [(100, "http://a.org/9", '<link rel="canonical" href="http://[x/">'), (101, None, '<link rel="canonical" href="z">')],
+                                  "page_id long, url string, html string")
+    blocked = spark.createDataFrame([(meant, f"http://blocked.net/{k}") for k, (_, _, meant) in enumerate(cases)], "a string, b string")
+    found = urls.url_verdicts(pages, urls.alias_links(pages).unionByName(blocked))
+    assert rows(found, "page_id", "verdict") == sorted([*((k, "block") for k in range(len(cases))), (100, "allow"), (101, "allow")], key=str)
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for result in (exact_copies.exact_copies(none), exact_copies.without_copies(none), near_copies.near_copies(none), near_copies.one_of_each(none),
