@@ -38,21 +38,20 @@ def text_counts(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     cut = (docs.select("id", "stratum", words.alias("words"), lines.alias("lines"),
                        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
-           .withColumn("n_words", F.size("words").cast("long"))
-           .withColumn("bits", F.length(F.bin("n_words"))))
-    # a window's hash above its position: sorted, equal windows are neighbours
+           .withColumn("n_words", F.size("words").cast("long")))
+    # sorted, equal windows are neighbours; the hash makes comparing fast, the words make it exact
     runs = F.expr("""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)),
-        (w, i) -> shiftleft(xxhash64(w, words[i + 1], words[i + 2]), bits) | i))""")
+        (w, i) -> struct(struct(xxhash64(w, words[i + 1], words[i + 2]) as hash, w as a, words[i + 1] as b, words[i + 2] as c) as window, i as place)))""")
     found = F.expr("""sort_array(transform(filter(runs, (x, i) ->
-            shiftright(x, bits) = shiftright(get(runs, i + 1), bits) or shiftright(x, bits) = shiftright(get(runs, i - 1), bits)),
-        x -> x & (shiftleft(1L, bits) - 1)))""")
+            x.window = get(runs, i + 1).window or x.window = get(runs, i - 1).window),
+        x -> cast(x.place as long)))""")
     covered = F.expr("""aggregate(transform(found, (p, i) -> least(3L, coalesce(get(found, i + 1) - p, 3L))), 0L, (a, b) -> a + b)""")
-    return (cut.select("id", "stratum", "n_words", "bits", "words", "n_symbols",
+    return (cut.select("id", "stratum", "n_words", "words", "n_symbols",
                        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                        F.size("lines").cast("long").alias("n_lines"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
             .withColumn("runs", runs).drop("words").withColumn("found", found).drop("runs")
-            .withColumn("n_repeat_words", covered).drop("found", "bits"))
+            .withColumn("n_repeat_words", covered).drop("found"))
 
 
 def chance_of_at_most(k: Column, n: Column, p: float) -> Column:

@@ -153,6 +153,13 @@ def test_quality_counts(docs, spark):
     assert found.filter("kept = base_failed").isEmpty()  # too few labels to prove a cutoff
 
 
+def test_different_words_do_not_repeat_in_very_long_texts(spark):
+    # 44 bits of the hashes of the first and the last three words are equal
+    text = F.concat(F.lit("x5950474 b c "), F.array_join(F.sequence(F.lit(1), F.lit(600_000)), " "), F.lit(" x14981901 b c"))
+    counts = quality.text_counts(spark.range(1).select("id", F.lit("").alias("stratum"), text.alias("text"))).first()
+    assert (counts.n_words, counts.n_repeat_words) == (600_006, 0)
+
+
 def test_binomial_bound_is_exact(spark):
     from math import comb
     for k, n in ((0, 50), (3, 400), (1, 90)):
