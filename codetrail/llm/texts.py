@@ -84,6 +84,22 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         yield rest
 
 
+def recoded(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts with every byte replaced by ``table`` (of 256 bytes); null is an empty text.
+
+    The table must leave bytes from 128 on as they are, so that texts stay UTF-8.
+    """
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = data.slice(ends[0], ends[-1] - ends[0]).to_pybytes() if data is not None and len(texts) else b""
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends - ends[:1]), pa.py_buffer(data.translate(table))])
+
+
+#: Letters in lower case and digits stay, as do all characters outside ASCII; the rest of ASCII separates terms.
+TERMS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
+
+
 class Words(NamedTuple):
     """The words of some texts: each distinct word once, and where it occurs."""
 
