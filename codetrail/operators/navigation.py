@@ -78,15 +78,12 @@ def latest_commits(h: History, reference: str = MAIN_BRANCH, url_only: bool = Tr
 
 
 def files_at(h: History, commits: DataFrame) -> DataFrame:
-    """Tree entries of the given (repository_id, commit_hash) commits, each path once.
+    """Tree entries of the given (repository_id, commit_hash) commits, each entry once.
 
-    Sources repeat entries; a path listed with several contents keeps the
-    smallest (blob_id, lang).
+    Further columns of ``commits`` are kept.  Rows that name a path of a commit
+    with different contents are conflicts, which ``validate_history`` sets aside.
     """
-    key = ["repository_id", "commit_hash", "path"]
-    return (h.tree_entries.join(commits, ["repository_id", "commit_hash"], "inner")
-            .groupBy(*key).agg(F.min(F.struct("blob_id", "lang")).alias("e"))
-            .select(*key, "e.blob_id", "e.lang"))
+    return h.tree_entries.join(commits, ["repository_id", "commit_hash"]).distinct()
 
 
 def main_files(h: History, main: str = MAIN_BRANCH, url_only: bool = True) -> DataFrame:
