@@ -1,14 +1,16 @@
 """Phrases whose words stand together more often than by chance.
 
 Mining follows Toivonen, "Sampling Large Databases for Association Rules" (VLDB
-1996).  A sample proposes phrases.  One pass over all texts then counts, exactly,
-the proposed phrases and their negative border: every phrase that occurs and whose
-two next shorter parts were proposed.  If a phrase of the border turns out to be
-frequent without having been proposed, longer phrases around it may have been
-missed; a further pass counts these.
-
-What was proposed is kept in a table of bits.  Chance hits in it make the border
-larger, never smaller, so that results are exact at any size.
+1996).  A sample proposes phrases.  One pass over all texts then counts the
+proposed phrases and their negative border: every phrase that occurs and whose
+two next shorter parts were proposed.  If a phrase of the border is frequent
+without having been proposed, longer phrases around it may have been missed; a
+further pass counts these too.
+
+The border is large, so its phrases travel as 64-bit codes.  Two phrases with one
+code can only be counted too high; the further pass counts what seems frequent
+word by word.  Codes to look up are kept in a table of bits, whose chance hits
+also only add work.  Results are exact at any size.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codetrail.llm.texts import read_corpus, recoded, slices, utf8_rows, written
+from codetrail.llm.texts import mixed, read_corpus, recoded, slices, utf8_rows, written
 
 LONGEST = 5
 #: Part of the texts that proposes phrases, and how often one must occur there: 2 of the 5 times
@@ -31,6 +33,8 @@ SAMPLE, SAMPLE_TIMES = 0.05, 2
 #: Bits for each proposed phrase, and at most 2**30 of them (128 MB to broadcast).
 BITS_EACH, MOST_BITS = 16, 30
 
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
 #: A to Z in lower case; tabs as spaces; what ends a piece as line feeds.
 PIECES = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c for c in bytes(range(256)).lower())
 
@@ -57,72 +61,86 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
     return words.dictionary, words.indices.to_numpy(zero_copy_only=False).astype(np.int64), text, left
 
 
-def _member(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+def _member(table: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
     if table is None:
-        return np.ones(len(hashes), bool)
+        return np.ones(len(codes), bool)
     mask = np.uint64(len(table) * 8 - 1)
-    cells = [(hashes & mask).astype(np.int64), (hashes >> np.uint64(32) & mask).astype(np.int64)]
+    cells = [(codes & mask).astype(np.int64), (codes >> np.uint64(32) & mask).astype(np.int64)]
     return np.logical_and(*(table[c >> 3] >> (c & 7).astype(np.uint8) & 1 for c in cells)).astype(bool)
 
 
-def _count(proposed: Broadcast | None, frequent: Broadcast | None):
-    """Count phrases of a batch, from single words to longer ones.
+class _Places:
+    """Codes of the phrases that start at every word of some texts, growing by a word at a time."""
 
-    A phrase is counted if both its next shorter parts were proposed.  With
-    ``frequent`` (a further pass) the phrases left out before are counted, if
-    each part is frequent or was itself left out.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, langs: pa.Array, texts: pa.Array):
         import xxhash
-        known_bits = proposed and proposed.value
-        found_bits = frequent and frequent.value
-        space, tab = (pa.scalar(c, pa.large_string()) for c in " \t")
+        hashes = lambda column: np.fromiter(map(xxhash.xxh3_64_intdigest, utf8_rows(column)), np.uint64, len(column))
+        langs = langs.fill_null("und").dictionary_encode()
+        self.words, self.word, text, self.left = _words(texts)
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy(zero_copy_only=False)[text].astype(np.int64)
+        self._hashes = hashes(self.words)
+        self.codes = hashes(self.langs)[self.lang]
+
+    def longer(self, parts: np.ndarray, n: int) -> np.ndarray:
+        """Where a phrase of n words starts both of whose parts are marked; its code is in ``codes`` then."""
+        at = np.flatnonzero(parts[:-1] & parts[1:] & (self.left >= n)) if n > 1 else np.arange(len(self.word))
+        self.codes[at] = mixed(self.codes[at] * _STEP + self._hashes[self.word[at + n - 1]])
+        return at
+
+    def marks(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        marked = np.zeros(len(self.word) + 1, bool)
+        marked[at] = values
+        return marked
+
+
+def _border(proposed: Broadcast | None):
+    """Codes and numbers of the phrases whose parts were proposed (without ``proposed``, of all)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            langs = batch.column(0).fill_null("und").dictionary_encode()
-            words, word, text, left = _words(batch.column(1))
-            if not len(word):
-                continue
-            lang = langs.indices.to_numpy(zero_copy_only=False)[text].astype(np.int64)
-            gram, known, good = lang, np.ones(len(word) + 1, bool), np.ones(len(word) + 1, bool)
+            places, parts, found = _Places(*batch.columns), None, [np.empty(0, np.uint64)]
             for n in range(1, LONGEST + 1):
-                at = np.flatnonzero(good[:-1] & good[1:] & (left >= n)) if n > 1 else np.arange(len(word))
-                if not len(at):
-                    break
-                _, one, which, times = np.unique(gram[at] * len(words) + word[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
-                place = at[one]
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(word[place + k])) for k in range(n)), space)
-                of = langs.dictionary.take(pa.array(lang[place])).cast(pa.large_string())
-                keys = utf8_rows(pc.binary_join_element_wise(of, phrases, tab))
-                hashes = np.fromiter((xxhash.xxh64_intdigest(k, 42) for k in keys), np.uint64, len(keys))
-                before = known[place] & known[place + 1] if n > 1 else np.ones(len(place), bool)
-                was_proposed = before & _member(known_bits, hashes)
-                new = ~before if frequent else before
-                yield pa.record_batch([of.filter(pa.array(new)).cast(pa.string()), phrases.filter(pa.array(new)).cast(pa.string()),
-                                       pa.array(np.full(np.count_nonzero(new), n, np.int32)), pa.array(times[new]), pa.array(was_proposed[new])],
-                                      names=["lang", "phrase", "words", "times", "proposed"])
-                go_on = np.where(before, _member(found_bits, hashes), True) if frequent else was_proposed
-                gram, known, good = np.zeros(len(word), np.int64), np.zeros(len(word) + 1, bool), np.zeros(len(word) + 1, bool)
-                gram[at], known[at], good[at] = which, was_proposed[which], go_on[which]
+                at = places.longer(parts, n)
+                found.append(places.codes[at])
+                parts = places.marks(at, _member(proposed and proposed.value, found[-1]))
+            codes, times = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(times)], names=["code", "times"])
     return run
 
 
-def _counted(docs: DataFrame, least: int, proposed: Broadcast | None = None, frequent: Broadcast | None = None) -> DataFrame:
-    return (docs.mapInArrow(_count(proposed, frequent), "lang string, phrase string, words int, times long, proposed boolean")
-            .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("times").alias("times"), F.first("proposed").alias("proposed"))
-            .filter(F.col("times") >= least))
+def _in_words(proposed: Broadcast, frequent: Broadcast):
+    """Phrases that seem frequent, and those never counted before whose parts are
+    frequent or were themselves never counted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        space = pa.scalar(" ", pa.large_string())
+        for batch in slices(batches):
+            places = _Places(*batch.columns)
+            words, word, gram, counted, good = places.words, places.word, places.lang.copy(), None, None
+            for n in range(1, LONGEST + 1):
+                at = places.longer(good, n)
+                before = counted[at] & counted[at + 1] if n > 1 else np.ones(len(at), bool)
+                go_on = ~before | _member(frequent.value, places.codes[at])
+                counted = places.marks(at, before & _member(proposed.value, places.codes[at]))
+                good, at = places.marks(at, go_on), at[go_on]
+                # numbers for the phrases of this batch, from those of their beginnings
+                _, one, gram[at], times = np.unique(gram[at] * len(words) + word[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
+                place = at[one]
+                phrases = pc.binary_join_element_wise(*(words.take(pa.array(word[place + k])) for k in range(n)), space)
+                yield pa.record_batch([places.langs.take(pa.array(places.lang[place])).cast(pa.string()), phrases.cast(pa.string()),
+                                       pa.array(np.full(len(place), n, np.int32)), pa.array(times)], names=["lang", "phrase", "words", "times"])
+    return run
 
 
-def _bits(phrases: DataFrame) -> Broadcast:
-    """A table with two bits set for every phrase."""
-    bits = min(MOST_BITS, max(20, (BITS_EACH * phrases.count()).bit_length()))
-    code, mask = F.xxhash64(F.concat_ws("\t", "lang", "phrase")), F.lit((1 << bits) - 1)
-    cells = phrases.select(F.explode(F.array(code.bitwiseAND(mask), F.shiftrightunsigned(code, 32).bitwiseAND(mask))).alias("cell"))
-    parts = (cells.groupBy(F.bitmap_bucket_number(F.col("cell") + 1).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("cell") + 1)).alias("bits")))
+def _bits(codes: DataFrame) -> Broadcast:
+    """A table with two bits set for every code."""
+    bits = min(MOST_BITS, max(20, (BITS_EACH * codes.count()).bit_length()))
+    mask = F.lit((1 << bits) - 1)
+    cell = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftrightunsigned("code", 32).bitwiseAND(mask) + 1))
+    parts = (codes.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
     table = np.zeros((1 << bits) // 8, np.uint8)
     for part, found in parts.toLocalIterator():
         table[(part - 1) * 4096:part * 4096] = np.frombuffer(found, np.uint8)
-    return phrases.sparkSession.sparkContext.broadcast(table)
+    return codes.sparkSession.sparkContext.broadcast(table)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text", lang_col: str = "lang", sample: float = SAMPLE) -> DataFrame:
@@ -134,12 +152,13 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text",
     count.  Null and empty texts have no words; repeated rows count each time.
     """
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    proposals = written(_counted(docs.sample(sample, 1), SAMPLE_TIMES).select("lang", "phrase"), "proposed_phrases")
-    proposed = _bits(proposals)
-    found = written(_counted(docs, least, proposed), "phrases")
-    if not found.filter("not proposed and words < 5").isEmpty():
-        found = found.unionByName(written(_counted(docs, least, proposed, _bits(found)), "phrases"))
-    return found.select("lang", "phrase", "words", "times")
+    seem = lambda rows, proposed, times: written(rows.mapInArrow(_border(proposed), "code long, times long").groupBy("code")
+                                                 .agg(F.sum("times").alias("times")).filter(F.col("times") >= times).select("code"), "phrase_codes")
+    proposed = _bits(seem(docs.sample(sample, 1), None, SAMPLE_TIMES))
+    frequent = _bits(seem(docs, proposed, least))
+    return written(docs.mapInArrow(_in_words(proposed, frequent), "lang string, phrase string, words int, times long")
+                   .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("times").alias("times"))
+                   .filter(F.col("times") >= least), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
