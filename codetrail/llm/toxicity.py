@@ -261,8 +261,9 @@ def learn(docs: DataFrame, labels: DataFrame, model: np.ndarray, sample: int = S
               .orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = written(docs.join(F.broadcast(chosen), "id").select("text", "toxic"), "labelled")
     rows = texts.mapInArrow(_learn_rows(model), "toxic int, marks array<string>, k0 long, k1 long, k2 long")
-    once = rows.dropDuplicates(["k0"]).dropDuplicates(["k1"]).dropDuplicates(["k2"])
-    once = written(once.select("toxic", "marks"), "labelled")
+    for key in ("k0", "k1", "k2"):  # of near copies the smallest row, so that a rerun learns the same
+        rows = rows.groupBy(key).agg(F.min(F.struct("toxic", "marks", "k0", "k1", "k2")).alias("row")).select("row.*")
+    once = written(rows.select("toxic", "marks"), "labelled")
     n, bad = once.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     rate = (bad + 0.5) / (n + 1)
     if not 0 < bad < n:
