@@ -45,8 +45,7 @@ def _anchors_of(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _stretches(text: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, number of windows, anchor and two hashes of each stretch of possibly
-    repeated windows, whether its anchor occurs in it twice, and the hashes of
-    all windows."""
+    repeated windows, and whether its anchor occurs in it twice."""
     grams = _runs(text, GRAM)
     low, _ = anchors(grams, WINDOW - GRAM + 1)
     at = np.flatnonzero(maybe_repeated(table, low))
@@ -63,7 +62,7 @@ def _stretches(text: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.minimum(start + n + WINDOW - GRAM, len(grams))
     anchor = low[start]
     twice = np.fromiter((np.count_nonzero(grams[s:e] == a) > 1 for s, e, a in zip(start, last, anchor)), bool, len(start))
-    return start, n, anchor, *keys, twice, windows[at]
+    return start, n, anchor, *keys, twice
 
 
 def _find(broadcast):
@@ -74,17 +73,29 @@ def _find(broadcast):
             for row, text in enumerate(words.per_text(words.hashes())):
                 if len(text) < WINDOW:
                     continue
-                start, n, anchor, a, b, twice, windows = _stretches(text, table)
+                start, n, anchor, a, b, twice = _stretches(text, table)
                 if len(start):
                     yield pa.record_batch([
                         pa.array([batch.column(0)[row].as_py()] * len(start), pa.int64()), pa.array([batch.column(1)[row].as_py()] * len(start), pa.int64()),
                         pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(a.view(np.int64)),
-                        pa.array(b.view(np.int64)), pa.array(twice),
-                        pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32)), pa.array(windows.view(np.int64)))],
-                        names=["id", "text_hash", "start", "n", "anchor", "a", "b", "twice", "windows"])
+                        pa.array(b.view(np.int64)), pa.array(twice)],
+                        names=["id", "text_hash", "start", "n", "anchor", "a", "b", "twice"])
     return run
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, anchor and hash of every window of the given stretches of texts."""
+    for batch in slices(batches, 500):
+        words = split_words(batch.column(2))
+        for row, text in enumerate(words.per_text(words.hashes())):
+            stretches, windows = batch.column(3)[row].values, _runs(text, WINDOW)
+            start, n, anchor = (stretches.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            same = lambda k: pa.array([batch.column(k)[row].as_py()] * len(at), pa.int64())
+            yield pa.record_batch([same(0), same(1), pa.array(at.astype(np.int32)), pa.array(np.repeat(anchor, n)), pa.array(windows[at].view(np.int64))],
+                                  names=["id", "text_hash", "start", "anchor", "window"])
+
+
 def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text without its removed ranges of words."""
     for batch in slices(batches, 500):
@@ -118,16 +129,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     table = repeated_anchors(docs.select("text"), _anchors_of, docs.count())
     found = written(docs.mapInArrow(_find(table), "id long, text_hash long, start int, n int, anchor long, a long, b long, "
-                                                  "twice boolean, windows array<long>"), "stretches")
+                                                  "twice boolean"), "stretches")
     place = F.struct("id", "start")
     firsts = written(found.groupBy("a", "b").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times"),
-                                                 F.min_by(F.struct("text_hash", "anchor", "twice", "windows"), place).alias("of")), "firsts")
+                                                 F.min_by(F.struct("text_hash", "n", "anchor", "twice"), place).alias("of")), "firsts")
     later = (found.select("id", "text_hash", "start", "n", "a", "b").join(firsts.filter("times > 1").select("a", "b", "first"), ["a", "b"])
              .filter(place > F.col("first")).select("id", "text_hash", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("end")))
     shared = firsts.groupBy("of.anchor").agg(F.count(F.lit(1)).alias("contents"), F.max("of.twice").alias("twice")).filter("contents > 1 or twice")
-    windows = (firsts.select("first.*", "of.*").join(shared.select("anchor"), "anchor")
-               .select("id", "text_hash", "start", "anchor", F.posexplode("windows").alias("k", "window"))
-               .select("id", "text_hash", (F.col("start") + F.col("k")).alias("start"), "anchor", "window"))
+    # texts are read again for the windows of these stretches alone
+    contested = (firsts.select("first.*", "of.*").join(shared.select("anchor"), "anchor")
+                 .groupBy(F.coalesce("id", F.lit(-1)).alias("key"), "text_hash").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("stretches")))
+    windows = written(docs.withColumn("key", F.coalesce("id", F.lit(-1))).join(contested.hint("shuffle_hash"), ["key", "text_hash"])
+                      .select("id", "text_hash", "text", "stretches").mapInArrow(_windows, "id long, text_hash long, start int, anchor long, window long"), "windows")
     earliest = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     again = (windows.join(earliest, ["anchor", "window"]).filter(place > F.col("first"))
              .select("id", "text_hash", "start", (F.col("start") + WINDOW).alias("end")))
