@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codetrail.llm.components import components
-from codetrail.llm.texts import mixed, read_corpus, slices, split_words, written
+from codetrail.llm.texts import mixed, read_corpus, release_memory, slices, split_words, written
 
 WORDS = 5
 PERCENT = 75
@@ -131,6 +131,8 @@ def _links(members: pd.DataFrame) -> pd.DataFrame:
     members = members.drop_duplicates("set_key")
     keys = members["set_key"].tolist()
     edges = spanning_forest(linked([np.asarray(s) for s in members["shingles"]])) if len(keys) > 1 else []
+    if len(keys) > 100:
+        release_memory()
     return pd.DataFrame({"a": [keys[i] for i, _ in edges], "b": [keys[j] for _, j in edges]})
 
 

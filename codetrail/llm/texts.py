@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,18 +20,34 @@ from codetrail.session import run_dir
 SPACE = b" \t\n\x0b\x0c\r"
 
 
-#: Texts that travel to a task's Python side at once.  Spark's default of 10,000
-#: rows is meant for numbers; whole documents would fill an executor.
-BATCH_ROWS = 2_000
+#: Texts, and bytes of them, that travel to a task's Python side at once.  Spark's
+#: defaults are meant for numbers; whole documents would fill an executor.
+BATCH_ROWS, BATCH_BYTES = 2_000, 8 << 20
 
 
 def _fit_batches(spark: SparkSession) -> None:
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(name)) > BATCH_ROWS:
-        spark.conf.set(name, str(BATCH_ROWS))
+    name = "spark.sql.execution.arrow.max{}PerBatch"
+    if int(spark.conf.get(name.format("Records"))) > BATCH_ROWS:
+        spark.conf.set(name.format("Records"), str(BATCH_ROWS))
+    spark.conf.set(name.format("Bytes"), str(BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Give unused memory back to the system.
+
+    Spark keeps a task's Python process for later tasks, also of other stages;
+    what its allocators hold would be missing there.
+    """
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except AttributeError:  # only glibc has it
+        pass
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A table of the folder.  Also limits the session's Arrow batches, in rows and
+    bytes, to what fits a task that works on whole texts."""
     _fit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
@@ -66,6 +83,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 2_000) -> Iterator[pa.
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        release_memory()
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -82,6 +101,7 @@ def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
         rest = groups[-1] if groups else None
     if rest is not None:
         yield rest
+    release_memory()
 
 
 def recoded(texts: pa.Array, table: bytes) -> pa.Array:

@@ -1,7 +1,7 @@
 """Encoding to BPE token ids and back, for tokenizers that split at white space.
 
 A text of ordinary length is cut at white space, where such a tokenizer always
-splits, and every word is encoded by the library once per task.  A long text is
+splits, and a task encodes a word once and remembers it.  A long text is
 halved until its pieces are short, wherever that cuts it, and the pieces are
 encoded in parallel.  Neighbours are then joined like a tree: the text around
 each join is encoded again, in growing windows, until the window agrees with
@@ -42,20 +42,41 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
-def word_ids(tokenizer, texts: pa.Array) -> pa.ListArray:
-    """Token ids of texts; every distinct word is encoded once."""
-    words = split_words(texts)
-    lengths, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-    for start in range(0, len(words.distinct), 20_000):
-        found = [e.ids for e in tokenizer.encode_batch_fast(words.distinct.slice(start, 20_000).to_pylist(), add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-        ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
-    lengths, ids = np.concatenate(lengths), np.concatenate(ids)
-    starts, each = np.cumsum(lengths) - lengths, lengths[words.index]
-    done = np.concatenate([[0], np.cumsum(each)])
-    places = np.repeat(starts[words.index] - done[:-1], each) + np.arange(done[-1])
-    ends = done[np.concatenate([[0], words.ends()])]
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids[places]))
+#: Words whose tokens a task remembers at once.
+WORDS_KEPT = 200_000
+
+
+class WordIds:
+    """Token ids of texts; a task encodes a word once and then remembers its ids."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.starts, self.lengths, self.ids = pa.array([], pa.string()), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def _learn(self, words: pa.Array) -> None:
+        lengths, ids = [self.lengths], [self.ids]
+        for start in range(0, len(words), 5_000):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words.slice(start, 5_000).to_pylist(), add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(lengths[-1].sum())))
+        self.words, self.lengths, self.ids = pa.concat_arrays([self.words, words]), np.concatenate(lengths), np.concatenate(ids)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        distinct = words.distinct.cast(pa.string())
+        if len(self.words) > WORDS_KEPT:
+            self._forget()
+        self._learn(distinct.filter(pc.invert(pc.is_in(distinct, self.words))))
+        known = pc.index_in(distinct, self.words).to_numpy(zero_copy_only=False)[words.index]
+        each = self.lengths[known]
+        done = np.concatenate([[0], np.cumsum(each)])
+        places = np.repeat(self.starts[known] - done[:-1], each) + np.arange(done[-1])
+        ends = done[np.concatenate([[0], words.ends()])]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(self.ids[places]))
 
 
 class Piece(NamedTuple):
@@ -116,7 +137,7 @@ def _with_places(tokenizer) -> Encode:
     return encode
 
 
-def encode_pieces(tokenizer, texts: list[str]) -> list[Piece]:
+def encode_pieces(tokenizer, word_ids: WordIds, texts: list[str]) -> list[Piece]:
     encode = _with_places(tokenizer)
     edges, middles = [], []
     for text in texts:
@@ -128,7 +149,7 @@ def encode_pieces(tokenizer, texts: list[str]) -> list[Piece]:
             parts.append(b"")
         edges.append((parts[0].decode(), parts[-1].decode(), len(parts) == 1))
         middles.append(b" ".join(parts[1:-1]).decode())
-    ids = word_ids(tokenizer, pa.array(middles, pa.string())).to_pylist()
+    ids = word_ids(pa.array(middles, pa.string())).to_pylist()
     return [Piece(first, encode(first), None if whole else middle, last, encode(last))
             for (first, last, whole), middle in zip(edges, ids)]
 
@@ -140,19 +161,20 @@ _PIECE = ("id string, text_hash long, pieces int, piece int, first string, last
 
 def _encode_short(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path)
-        for batch in slices(batches, 5_000):  # more texts share more words
-            yield pa.record_batch([batch.column(0), word_ids(tokenizer, batch.column(1))], names=["id", "ids"])
+        word_ids = WordIds(load_tokenizer(path))
+        for batch in slices(batches, 500):  # every token takes some 30 bytes on the way
+            yield pa.record_batch([batch.column(0), word_ids(batch.column(1))], names=["id", "ids"])
     return run
 
 
 def _encode_pieces(path: str):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
+        word_ids = WordIds(tokenizer)
         # a piece has thousands of tokens: few pieces at a time
         for frame in (whole.iloc[i:i + 64] for whole in frames for i in range(0, len(whole), 64)):
             rows = [(p.first, p.last, p.middle is None, p.middle or [], *p.first_tokens, *p.last_tokens)
-                    for p in encode_pieces(tokenizer, frame["text"].tolist())]
+                    for p in encode_pieces(tokenizer, word_ids, frame["text"].tolist())]
             names = [c.split()[0] for c in _PIECE.split(", ")[4:]]
             yield pd.concat([frame.drop(columns="text").reset_index(drop=True), pd.DataFrame(rows, columns=names)], axis=1)
     return run
@@ -200,9 +222,11 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_tokenizer(tokenizer)
         tokens = pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())
-        for batch in slices(batches):
+        if library.decoder is None:  # then a text is its tokens, joined by spaces, and these are enough
+            library = None
+        for batch in slices(batches, 500):
             ids = batch.column(1)
-            if library.decoder is None:  # then a text is its tokens, joined by spaces
+            if library is None:
                 ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
                 texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), tokens.take(ids.flatten())), " ")
             else:

@@ -116,10 +116,11 @@ def test_word_tokens(docs):
 
 def test_trees_of_unsplit_text():
     library, rng = word_bpe.load_tokenizer(f"{TOKENIZERS}/word_bpe_49k.json"), random.Random(2)
+    word_ids = word_bpe.WordIds(library)
     for _ in range(300):
         text = "".join(rng.choices(["a", "b", "th", "ing", "'s", "7", "ü", "日", "!", "<|endoftext|>", " "], [9, 9, 9, 9, 2, 2, 2, 2, 2, 1, 1], k=200))
         size = -(-len(text) // 8)
-        pieces = word_bpe.encode_pieces(library, [text[k * size:(k + 1) * size] for k in range(8)])
+        pieces = word_bpe.encode_pieces(library, word_ids, [text[k * size:(k + 1) * size] for k in range(8)])
         assert word_bpe.join_tree(word_bpe._with_places(library), pieces) == library.encode(text, add_special_tokens=False).ids
 
 
