@@ -107,10 +107,29 @@ def _border(proposed: Broadcast | None):
     return run
 
 
+def _summed(batches: Iterator[pa.RecordBatch], rows: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Phrases of a task counted together, as long as there are at most ``rows`` of them."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * rows:
+            held = _sum(held)
+            if sum(map(len, held)) > rows:
+                yield from held
+                held = []
+    yield from _sum(held) if held else ()
+
+
+def _sum(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    names = batches[0].schema.names
+    total = pa.Table.from_batches(batches).group_by(names[:-1]).aggregate([(names[-1], "sum")])
+    return total.rename_columns({f"{names[-1]}_sum": names[-1]}).select(names).combine_chunks().to_batches()
+
+
 def _in_words(proposed: Broadcast, frequent: Broadcast):
     """Phrases that seem frequent, and those never counted before whose parts are
     frequent or were themselves never counted."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = pa.scalar(" ", pa.large_string())
         for batch in slices(batches):
             places = _Places(*batch.columns)
@@ -124,10 +143,10 @@ def _in_words(proposed: Broadcast, frequent: Broadcast):
                 # numbers for the phrases of this batch, from those of their beginnings
                 _, one, gram[at], times = np.unique(gram[at] * len(words) + word[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
                 place = at[one]
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(word[place + k])) for k in range(n)), space)
-                yield pa.record_batch([places.langs.take(pa.array(places.lang[place])).cast(pa.string()), phrases.cast(pa.string()),
+                found = pc.binary_join_element_wise(*(words.take(pa.array(word[place + k])) for k in range(n)), space)
+                yield pa.record_batch([places.langs.take(pa.array(places.lang[place])).cast(pa.string()), found.cast(pa.string()),
                                        pa.array(np.full(len(place), n, np.int32)), pa.array(times)], names=["lang", "phrase", "words", "times"])
-    return run
+    return lambda batches: _summed(phrases(batches))
 
 
 def _bits(codes: DataFrame) -> Broadcast:
