@@ -33,6 +33,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote itself in this run."""
+    fs, p = _fs_and_path(spark, folder)
+    fs.delete(p, True)
+
+
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds data files, with or without a marker."""
     fs, p = _fs_and_path(spark, folder)

@@ -26,4 +26,4 @@ def streaming_license_detection(spark: SparkSession, source: str, target: str |
              .option("checkpointLocation", checkpoint).option("path", target)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(target).select("blob_id", "license")
+    return spark.read.schema("blob_id string, license string").parquet(target)

@@ -3,22 +3,27 @@
 Every job keeps its progress and operator state in a checkpoint folder in the
 shared folder, so a stopped job restarts where it left off.  Sinks are either
 Spark's file sink (exactly once through its commit log) or ``foreachBatch``
-writes keyed by batch id (a replayed batch overwrites its own output), so a
-replay never duplicates rows.
+writes that a replayed batch repeats with the same outcome, so a replay never
+duplicates rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from codetrail import schema as S
 from codetrail.functions.text import mentions_fix, utc_month, utc_year
 from codetrail.session import run_dir
+from codetrail.sources import files as fs
 from codetrail.streaming.sources import read_stream
 
 COMMIT_KEY = ["repository_id", "reference_name", "hash"]
 COMMIT_COLUMNS = [f.name for f in S.COMMITS.fields]
+BUCKETED_COMMITS = T.StructType([*S.COMMITS.fields, T.StructField("bucket", T.IntegerType())])
+MONTH_COUNTS = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                             T.StructField("commits", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def _folders(spark: SparkSession, job: str, target: str | None, checkpoint: str | None):
@@ -26,6 +31,11 @@ def _folders(spark: SparkSession, job: str, target: str | None, checkpoint: str
     return target or f"{base}/table", checkpoint or f"{base}/checkpoint"
 
 
+def _create(spark: SparkSession, schema: T.StructType, target: str, partition: str) -> None:
+    """Write an empty table where there is none yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition).parquet(target)
+
+
 def _overwrite_batch(target: str):
     """foreachBatch writer: each batch's rows go to ``<target>/batch_id=<id>``;
     a replayed batch replaces its own folder (dynamic partition overwrite)."""
@@ -44,42 +54,63 @@ def surviving_row_order():
                     F.col("message").isNull().alias("m_null"), F.col("message").alias("m"))
 
 
-def upsert_commits(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate holding, per key, the surviving row seen so far.
-
-    State is one row per key in the state store; in update mode each batch
-    emits only keys whose row changed.
-    """
-    row = F.struct(*COMMIT_COLUMNS)
-    return (stream.groupBy(*COMMIT_KEY)
-            .agg(F.min_by(row, surviving_row_order()).alias("r"))
-            .select("r.*"))
+def one_row_per_key(commits: DataFrame) -> DataFrame:
+    """The surviving row of every key; rows that tie in the order are settled by
+    their other columns, so a rerun keeps the same one."""
+    best = F.min(F.struct(surviving_row_order(), F.struct(*COMMIT_COLUMNS).alias("row")))
+    return commits.groupBy(*COMMIT_KEY).agg(best.alias("best")).select("best.row.*")
 
 
 def read_upserted_commits(spark: SparkSession, target: str) -> DataFrame:
-    """The commits table: per key, the row written by the latest batch."""
-    changes = spark.read.parquet(target)
-    w = Window.partitionBy(*COMMIT_KEY).orderBy(F.desc("batch_id"))
-    return (changes.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
-            .select(*COMMIT_COLUMNS))
+    """The commits table that :func:`commit_stream_upsert` keeps."""
+    return spark.read.schema(BUCKETED_COMMITS).parquet(target)
+
+
+def merge_batch(target: str, staging: str, buckets: int):
+    """foreachBatch writer: merges a batch into the table at ``target``.
+
+    Only the buckets of repositories in the batch are read and rewritten.  The
+    merged buckets are written whole to ``staging`` before they replace the old
+    ones, so a batch that is stopped half-way through is finished from there.
+    """
+    bucket = F.pmod(F.xxhash64("repository_id"), F.lit(buckets)).cast("int")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merged = f"{staging}/batch_id={batch_id}"
+        finished_earlier = fs.is_complete(spark, merged)
+        if not finished_earlier:
+            touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+            stored = read_upserted_commits(spark, target).filter(F.col("bucket").isin(touched))
+            rows = one_row_per_key(stored.select(*COMMIT_COLUMNS).unionByName(batch.select(*COMMIT_COLUMNS)))
+            # rebalancing splits the bucket of a very large repository over several tasks and files
+            (rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(merged))
+        (read_upserted_commits(spark, merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(target))
+        if not finished_earlier:
+            fs.delete(spark, merged)
+    return write
 
 
 def commit_stream_upsert(spark: SparkSession, source: str, target: str | None = None,
                          checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Upsert the commits stream into a table keyed by (repository, reference, hash).
 
+    The table at ``target`` holds one row per key after every batch, in
+    ``buckets`` folders by repository; keep their number for the life of a table.
     Runs until all available input is processed (restartable from
-    ``checkpoint``) and returns the resulting table.
+    ``checkpoint``) and returns the resulting table, empty if no commit came.
     """
     target, checkpoint = _folders(spark, "commit_stream_upsert", target, checkpoint)
+    _create(spark, BUCKETED_COMMITS, target, "bucket")
     stream = read_stream(spark, source, "commits", max_files_per_trigger)
-    query = (upsert_commits(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_overwrite_batch(target))
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(merge_batch(target, f"{checkpoint}/merged", buckets))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_upserted_commits(spark, target)
+    return read_upserted_commits(spark, target).select(*COMMIT_COLUMNS)
 
 
 def monthly_new_commits(stream: DataFrame) -> DataFrame:
@@ -96,11 +127,11 @@ def monthly_new_commits(stream: DataFrame) -> DataFrame:
             .groupBy("year", "month").agg(F.count(F.lit(1)).alias("commits")))
 
 
-def read_latest_batch(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+def read_latest_batch(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Rows of the newest batch folder (complete-mode outputs rewrite everything)."""
-    df = spark.read.parquet(target)
+    df = spark.read.schema(schema).parquet(target)
     last = df.agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, "batch_id", "left_semi").select(*columns)
+    return df.join(last, "batch_id", "left_semi").drop("batch_id")
 
 
 def streaming_commits_per_month(spark: SparkSession, source: str, target: str | None = None,
@@ -108,13 +139,14 @@ def streaming_commits_per_month(spark: SparkSession, source: str, target: str |
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of distinct commits per month from the commits stream."""
     target, checkpoint = _folders(spark, "streaming_commits_per_month", target, checkpoint)
+    _create(spark, MONTH_COUNTS, target, "batch_id")
     stream = read_stream(spark, source, "commits", max_files_per_trigger)
     query = (monthly_new_commits(stream).writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_overwrite_batch(target))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_latest_batch(spark, target, ["year", "month", "commits"])
+    return read_latest_batch(spark, target, MONTH_COUNTS)
 
 
 def fix_alerts(stream: DataFrame) -> DataFrame:
@@ -134,7 +166,8 @@ def streaming_fix_alerts(spark: SparkSession, source: str, target: str | None =
              .option("checkpointLocation", checkpoint).option("path", target)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(target).select("repository_id", "hash", "message", "committer_date")
+    columns = ["repository_id", "hash", "message", "committer_date"]
+    return spark.read.schema(T.StructType([S.COMMITS[c] for c in columns])).parquet(target)
 
 
 COMMIT_STREAM_UPSERT_SQL = """

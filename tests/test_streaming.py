@@ -41,6 +41,37 @@ def test_upsert_survives_restart_and_replay(spark, data_root, scratch):
     assert_same(first, duck(folder), commit_streams.COMMIT_STREAM_UPSERT_SQL)
     again = commit_streams.commit_stream_upsert(spark, f"{scratch}/src", out, ck)
     assert again.count() == first.count()
+    # the files themselves hold one row per key
+    table = spark.read.parquet(out)
+    assert table.count() == table.select(*commit_streams.COMMIT_KEY).distinct().count() == first.count()
+
+
+def test_half_written_batch_is_finished_from_its_staged_copy(spark, data_root, scratch):
+    commits = spark.read.parquet(f"{data_root}/odd/commits.parquet")
+    out, staging = f"{scratch}/table", f"{scratch}/merged"
+    whole = commit_streams.merge_batch(out, staging, 4)
+    commit_streams._create(spark, commit_streams.BUCKETED_COMMITS, out, "bucket")
+    whole(commits, 0)
+    want = commit_streams.read_upserted_commits(spark, out)
+    copy = f"{staging}/batch_id=1"
+    want.write.partitionBy("bucket").parquet(copy)
+    expected = want.count()
+    # made-up crash: one bucket was removed and not yet replaced when the batch stopped
+    shutil.rmtree(glob.glob(f"{out}/bucket=*")[0])
+    assert commit_streams.read_upserted_commits(spark, out).count() < expected
+    whole(commits, 1)
+    assert commit_streams.read_upserted_commits(spark, out).count() == expected
+    whole(commits, 2)  # the same rows again
+    assert commit_streams.read_upserted_commits(spark, out).count() == expected
+
+
+def test_streams_without_rows_give_empty_tables(spark, data_root, scratch):
+    for name in ("commits", "blobs"):
+        spark.read.parquet(f"{data_root}/odd/{name}.parquet").limit(0).write.parquet(f"{scratch}/src/{name}.parquet")
+    jobs = [commit_streams.commit_stream_upsert, commit_streams.streaming_commits_per_month,
+            commit_streams.streaming_fix_alerts, blob_streams.streaming_license_detection]
+    for job in jobs:
+        assert job(spark, f"{scratch}/src").collect() == []
 
 
 def test_monthly_counts_and_alerts_across_batches(spark, data_root, scratch):
