@@ -79,6 +79,21 @@ class WordIds:
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(self.ids[places]))
 
 
+class Decoder:
+    """Texts of token ids; special tokens are kept."""
+
+    def __init__(self, tokenizer):
+        self.tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
+        # without a decoder a text is its tokens, joined by spaces, and these are enough
+        self.tokenizer = None if tokenizer.decoder is None else tokenizer
+
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        if self.tokenizer:
+            return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), self.tokens.take(ids.flatten())), " ")
+
+
 class Piece(NamedTuple):
     """An encoded stretch of text.  Its first and last words may have been cut;
     without white space there is one word only, and ``middle`` is None."""
@@ -159,11 +174,13 @@ _PIECE = ("id string, text_hash long, pieces int, piece int, first string, last
           + ", ".join(f"{w}_{c} array<int>" for w in ("first", "last") for c in ("ids", "starts", "ends")))
 
 
-def _encode_short(path: str):
+def _encode_short(path: str, decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(load_tokenizer(path))
+        tokenizer = load_tokenizer(path)
+        word_ids, decode = WordIds(tokenizer), Decoder(tokenizer) if decoded else None
         for batch in slices(batches, 500):  # every token takes some 30 bytes on the way
-            yield pa.record_batch([batch.column(0), word_ids(batch.column(1))], names=["id", "ids"])
+            ids = word_ids(batch.column(1))
+            yield pa.record_batch({"id": batch.column(0), "ids": ids} | ({"text": decode(ids)} if decode else {}))
     return run
 
 
@@ -180,28 +197,33 @@ def _encode_pieces(path: str):
     return run
 
 
-def _join_texts(path: str):
+def _join_texts(path: str, decoded: bool):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _with_places(load_tokenizer(path))
+        tokenizer = load_tokenizer(path)
+        encode, decode = _with_places(tokenizer), Decoder(tokenizer) if decoded else None
         for pieces in whole_groups(frames, ["id", "text_hash"]):
             copies = len(pieces) // int(pieces["pieces"].iloc[0])  # of a row that occurs more than once
             found = [Piece(r.first, Tokens(*map(list, (r.first_ids, r.first_starts, r.first_ends))), None if r.whole else list(r.middle),
                            r.last, Tokens(*map(list, (r.last_ids, r.last_starts, r.last_ends))))
                      for r in pieces.drop_duplicates("piece").sort_values("piece").itertuples()]
-            yield pd.DataFrame({"id": pieces["id"].iloc[:1].repeat(copies), "ids": [join_tree(encode, found)] * copies})
+            ids = join_tree(encode, found)
+            text = {"text": decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py()} if decode else {}
+            yield pd.DataFrame({"id": pieces["id"].iloc[:1].repeat(copies), "ids": [ids] * copies} | text)
     return run
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                 piece_chars: int = PIECE_CHARS) -> DataFrame:
+                 piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
     """Token ids of every text, as the library gives them for the whole text.
 
-    One row per input row, with columns doc_id and ids.  Null and empty texts
+    One row per input row, with columns doc_id and ids; ``decoded`` adds text,
+    decoded from the ids by the task that has them.  Null and empty texts
     have no tokens; rows that repeat an id are encoded each by its own text.
     ``tokenizer`` is the path of its file on every executor.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    short = docs.filter(F.length("text") <= piece_chars).mapInArrow(_encode_short(tokenizer), "id long, ids array<int>")
+    found = "ids array<int>" + (", text string" if decoded else "")
+    short = docs.filter(F.length("text") <= piece_chars).mapInArrow(_encode_short(tokenizer, decoded), f"id long, {found}")
     # halving until pieces are short enough gives a power of two of them
     count = F.pow(2, F.ceil(F.log2(F.length("text") / piece_chars))).cast("int")
     size = F.ceil(F.length("text") / F.col("pieces")).cast("int")
@@ -212,26 +234,17 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             .repartition("id", "text_hash", "piece")
             .mapInPandas(_encode_pieces(tokenizer), _PIECE)
             .repartition("id", "text_hash").sortWithinPartitions("id", "text_hash")
-            .mapInPandas(_join_texts(tokenizer), "id string, ids array<int>")
-            .select(F.col("id").cast("long").alias("id"), "ids"))
+            .mapInPandas(_join_texts(tokenizer, decoded), f"id string, {found}")
+            .withColumn("id", F.col("id").cast("long")))
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """``encoded`` (id and token ids) with the decoded text; special tokens are kept."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = load_tokenizer(tokenizer)
-        tokens = pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())
-        if library.decoder is None:  # then a text is its tokens, joined by spaces, and these are enough
-            library = None
+        decode = Decoder(load_tokenizer(tokenizer))
         for batch in slices(batches, 500):
-            ids = batch.column(1)
-            if library is None:
-                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))])
-                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), tokens.take(ids.flatten())), " ")
-            else:
-                texts = pa.array(library.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
-            yield pa.record_batch([*batch.columns, texts], names=["id", "ids", "text"])
+            yield pa.record_batch([*batch.columns, decode(batch.column(1))], names=["id", "ids", "text"])
     return (encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"))
             .mapInArrow(run, "id long, ids array<int>, text string")
             .select(F.col("id").alias(id_col), F.col("ids").alias(ids_col), "text"))
@@ -242,7 +255,7 @@ def token_digests(docs: DataFrame, tokenizer: str, *more: str) -> DataFrame:
 
     ``more`` may name ids and text, to have these too.
     """
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_texts(docs, tokenizer, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"), *more)
