@@ -8,9 +8,11 @@ finished ones and rewrites the rest.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from codetrail.operators import navigation as nav
@@ -92,7 +94,10 @@ def _with_shared_file_sets(spark: SparkSession, h: History, out: str) -> History
 def _run_one(spark: SparkSession, h: History, out: str, name: str, query) -> tuple[str, int]:
     folder = f"{out}/{name}"
     if not fs.is_complete(spark, folder):
+        start = time.monotonic()
         query(spark, h).write.mode("overwrite").parquet(folder)
+        took = spark.range(1).select(F.lit(name).alias("query"), F.lit(time.monotonic() - start).alias("seconds"))
+        took.write.mode("overwrite").parquet(f"{out}/_seconds/{name}")
     return name, spark.read.parquet(folder).count()
 
 
@@ -106,6 +111,7 @@ def run_query_set(spark: SparkSession, source, out: str | None = None,
     many queries are submitted at once from separate threads, as independent
     Spark jobs sharing the executors; small queries then no longer leave most
     of the cluster idle.  The summary keeps the query set's order either way.
+    ``<out>/_seconds/<query>`` tells how long a query took to run and write.
     """
     out = (out or default_output(spark, source)).rstrip("/")
     h = _with_shared_file_sets(spark, History.of(spark, source), out)

@@ -196,3 +196,39 @@ def library_imports(h):
                 for n in found:
                     files[lang, n].add((repo, path))
     return {(*k, len({r for r, _ in v}), len(v)) for k, v in files.items()}
+
+
+def bug_introducing_commits(h):
+    out = Counter()
+    for repo, commits in h.main.items():
+        on_main = {c[2]: c for c in commits}
+        above = lambda c: on_main.get(h.parent(c))
+        texts = lambda c, path: {t for t in h.lines(h.trees[repo, c[2]].get(path, (None,))[0]) if t.strip(" \t\r")}
+        for fix in commits:
+            if re.search("fix|Fix|FIX", fix[4] or "") and above(fix):
+                for path in h.trees[repo, above(fix)[2]]:
+                    for text in texts(above(fix), path) - texts(fix, path):
+                        origin = above(fix)
+                        while above(origin) and text in texts(above(origin), path):
+                            origin = above(origin)
+                        out[repo, fix[2], origin[2]] += 1
+    return {(*k, n) for k, n in out.items()}
+
+
+def copies_missing_fixes(h):
+    newest, fixes = {}, defaultdict(list)
+    for repo, commits in h.main.items():
+        for c in commits:
+            for path, (blob, _) in h.trees[repo, c[2]].items():
+                newest.setdefault((repo, path, blob), c[3])
+            if re.search("fix|Fix|FIX", c[4] or ""):
+                for path in h.changes(repo, c[2], h.parent(c)):
+                    fixes[repo, path].append(c[3])
+    out = set()
+    for repo, commits in h.main.items():
+        for path, (blob, _) in h.trees[repo, commits[0][2]].items():
+            missed = [(-sum(i < at for i in fixes[r, p]), r, p) for (r, p, b), at in newest.items() if b == blob and r != repo]
+            if missed and min(missed)[0] < 0:
+                n, r, p = min(missed)
+                out.add((repo, path, blob, r, p, -n))
+    return out

@@ -1,8 +1,11 @@
 """Changes, lines and structure on random made-up histories, against plain Python."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from codetrail.plans import clones, coupling, graph, imports, lines, releases
+from codetrail.plans import clones, coupling, fixes, graph, imports, lines, releases
 from codetrail.sources import listings
 from codetrail.sources.history import History
 
@@ -11,7 +14,7 @@ from random_history import history_of, random_rows
 
 QUERIES = [lines.line_churn_per_month, lines.line_ownership_per_project, lines.fixes_adding_null_checks, coupling.co_changed_files,
            coupling.branch_conflicts, releases.changes_between_releases, graph.repository_families, clones.cloned_methods,
-           clones.similar_repositories, imports.library_imports]
+           clones.similar_repositories, imports.library_imports, fixes.bug_introducing_commits, fixes.copies_missing_fixes]
 
 
 @pytest.fixture(scope="module", params=[1, 2])
@@ -76,3 +79,34 @@ def test_refreshing_twice_changes_nothing(spark, rows, scratch):
     assert ("zz",) in found(spark.read.parquet(f"{scratch}/1/to_fetch"))
     assert listings.refresh_main_files(spark, h, listed, first, f"{scratch}/2").count() == 0
     assert found(spark.read.parquet(f"{scratch}/2/files")) == found(first)
+
+
+def test_origins_on_branches_off_the_main_line(spark, rows):
+    """Merged branches: some commits' first parent is moved to an older one."""
+    rng = random.Random(3)
+    older = {}
+    for c in rows["commits"]:
+        if c[1] == plain.MAIN and c[11] and rng.random() < 0.4:
+            below = sorted({d[2] for d in rows["commits"] if d[:2] == c[:2] and d[3] > c[3]})
+            older[c[0], c[2]] = [rng.choice(below), c[11][0]]
+    branched = rows | {"commits": [(*c[:11], older.get((c[0], c[2]), c[11])) for c in rows["commits"]]}
+    expected = plain.bug_introducing_commits(plain.Plain(branched))
+    assert expected != plain.bug_introducing_commits(plain.Plain(rows))
+    assert found(fixes.bug_introducing_commits(spark, history_of(spark, branched))) == expected
+
+
+def test_bug_risk_learns_from_other_families_only(spark, rows):
+    h = history_of(spark, rows)
+    scores = {r[:2]: r[2:] for r in map(tuple, fixes.commit_bug_risk(spark, h).collect())}
+    bad = {(repo, origin) for repo, _, origin, _ in plain.bug_introducing_commits(plain.Plain(rows))}
+    assert set(scores) == {(repo, c[2]) for repo, commits in plain.Plain(rows).main.items() for c in commits}
+    assert {k for k, (introduced, _) in scores.items() if introduced} == bad and all(0 <= s <= 1 for _, s in scores.values())
+    # with one family alone there is nothing to learn from
+    alone = history_of(spark, rows | {"repositories": [r for r in rows["repositories"] if r[0] == "host/r0"]})
+    assert {r.score for r in fixes.commit_bug_risk(spark, alone).collect()} == {None}
+
+
+def test_bug_risk_tells_the_kinds_apart(spark, sf001):
+    risk = fixes.commit_bug_risk(spark, sf001).groupBy("introduced_bug").agg(F.avg("score").alias("mean"), F.count("score").alias("n"))
+    by_kind = {r.introduced_bug: r for r in risk.collect()}
+    assert min(r.n for r in by_kind.values()) >= 100 and by_kind[True].mean > by_kind[False].mean + 0.1
