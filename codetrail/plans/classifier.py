@@ -12,30 +12,48 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codetrail.functions.text import as_text
+from codetrail.operators.graph import cut_lineage
 from codetrail.operators.languages import classify_languages, learn_lookup
 from codetrail.sources.history import History
 
 # 65,536 hashed features x about 20 labels keeps the gradient that every
 # optimiser step aggregates on the driver near 10 MB.
 NUM_FEATURES = 1 << 16
+NAME_FEATURES = 1 << 12
+#: Files of one language that the model learns from, at most.
+TRAINING_FILES = 20_000
 
 
-def file_features(files: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Distinct (path, blob_id, lang) files with a ``tokens`` feature column."""
-    name = F.lower(F.regexp_extract("path", r"[^/]*$", 0))
-    ext = F.regexp_extract(name, r"\.([^.]+)$", 1)
+def word_vectors(spark: SparkSession, blob_ids: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The hashed words of each content, worked out once however many paths carry it.
+
+    A missing or null content has no words.
+    """
     words = F.filter(F.split(F.lower(as_text("content")), r"[^a-z0-9_]+"), lambda w: F.length(w) > 0)
-    distinct_files = files.select("path", "blob_id", "lang").distinct()
-    with_content = distinct_files.join(blobs.select("blob_id", "content"), "blob_id", "left")
-    return with_content.select(
-        "path", "blob_id", "lang",
-        F.concat(F.array(F.concat(F.lit("name:"), name), F.concat(F.lit("ext:"), ext)),
-                 F.coalesce(words, F.array().cast("array<string>"))).alias("tokens"))
+    contents = (blob_ids.select("blob_id").distinct().join(blobs.select("blob_id", "content"), "blob_id", "left")
+                .select("blob_id", F.coalesce(words, F.array().cast("array<string>")).alias("words")))
+    hashed = HashingTF(inputCol="words", outputCol="word_vector", numFeatures=NUM_FEATURES, binary=True).transform(contents)
+    return cut_lineage(spark, hashed.select("blob_id", "word_vector"))
+
+
+def file_features(files: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``files`` with a column ``features``: the words of the content, the file name and its extension."""
+    name = F.lower(F.regexp_extract("path", r"[^/]*$", 0))
+    named = files.withColumn("names", F.array(F.concat(F.lit("name:"), name), F.concat(F.lit("ext:"), F.regexp_extract(name, r"\.([^.]+)$", 1))))
+    named = HashingTF(inputCol="names", outputCol="name_vector", numFeatures=NAME_FEATURES, binary=True).transform(named)
+    both = named.join(vectors.withColumnRenamed("blob_id", "of"), F.col("blob_id").eqNullSafe(F.col("of")))
+    return VectorAssembler(inputCols=["word_vector", "name_vector"], outputCol="features").transform(both).select(*files.columns, "features")
+
+
+def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """At most ``per_language`` files of each language, chosen by hash, so that a rerun learns the same."""
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("path", "blob_id"), "path", "blob_id")
+    return labelled.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).drop("n")
 
 
 def held_out(blob_id: str = "blob_id", percent: int = 20):
@@ -44,32 +62,33 @@ def held_out(blob_id: str = "blob_id", percent: int = 20):
 
 def train_language_model(labelled: DataFrame, max_iter: int = 30):
     indexer = StringIndexer(inputCol="lang", outputCol="label", handleInvalid="skip")
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
     lr = LogisticRegression(maxIter=max_iter, regParam=1e-4, family="multinomial")
-    model = Pipeline(stages=[indexer, tf, lr]).fit(labelled)
+    model = Pipeline(stages=[indexer, lr]).fit(labelled)
     labels = model.stages[0].labelsArray[0]
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_lang", labels=labels)
     return model, to_label
 
 
-def language_classifier(spark: SparkSession, source, held_out_percent: int = 20) -> DataFrame:
+def language_classifier(spark: SparkSession, source, held_out_percent: int = 20,
+                        per_language: int = TRAINING_FILES) -> DataFrame:
     """Train on labelled files, then label the held-out files (to measure the
     model) and the files without a language (to fill them in).
 
+    The model learns from at most ``per_language`` files of each language; every
+    held-out and unlabelled file is labelled.
+
     Columns path, blob_id, lang (null when unlabelled), predicted_lang, split
     ('held_out' or 'unlabelled').
     """
     h = History.of(spark, source)
-    feats = file_features(h.tree_entries, h.blobs)
-    labelled = feats.filter(F.col("lang").isNotNull())
-    train = labelled.filter(~held_out(percent=held_out_percent))
-    test = labelled.filter(held_out(percent=held_out_percent)).withColumn("split", F.lit("held_out"))
-    unlabelled = feats.filter(F.col("lang").isNull()).withColumn("split", F.lit("unlabelled"))
-    model, to_label = train_language_model(train)
-    # the indexer stage skips rows without a known label, so apply the
-    # hashing and regression stages directly
-    tf, lr = model.stages[1], model.stages[2]
-    scored = to_label.transform(lr.transform(tf.transform(test.unionByName(unlabelled))))
+    files = h.tree_entries.select("path", "blob_id", "lang").distinct()
+    vectors = word_vectors(spark, files, h.blobs)
+    labelled, test = F.col("lang").isNotNull(), held_out(percent=held_out_percent)
+    model, to_label = train_language_model(file_features(training_sample(files.filter(labelled & ~test), per_language), vectors))
+    to_score = (files.filter(~labelled | test)
+                .withColumn("split", F.when(labelled, "held_out").otherwise("unlabelled")))
+    # the indexer skips rows without a known label, so the regression is applied alone
+    scored = to_label.transform(model.stages[1].transform(file_features(to_score, vectors)))
     return scored.select("path", "blob_id", "lang", "predicted_lang", "split")
 
 

@@ -8,6 +8,7 @@ import pytest
 from codetrail.plans import activity, classifier, languages, syntax
 
 from compare import duck
+from random_history import history_of, random_rows
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,21 @@ def test_language_classifier_held_out_accuracy(spark, data_root):
     acc = classifier.held_out_accuracy(predictions).first()
     assert acc.files > 100 and acc.accuracy >= 0.95
     assert predictions.filter("split = 'unlabelled' AND predicted_lang IS NULL").count() == 0
+
+
+def test_training_sample_is_bounded_per_language_and_repeatable(spark):
+    files = spark.createDataFrame([(f"{i}.x", f"b{i}", "Java" if i % 3 else "Shell") for i in range(30)], "path string, blob_id string, lang string")
+    first, again = (set(map(tuple, classifier.training_sample(df, 12).collect())) for df in (files, files.repartition(7)))
+    assert first == again and sum(lang == "Java" for *_, lang in first) == 12 and sum(lang == "Shell" for *_, lang in first) == 10
+
+
+def test_lookup_agreement_counts_held_out_files(spark):
+    """Made-up files: every .java is Java but for one label; names with an unknown extension can't be labelled."""
+    rows = [(f"{i}.java", f"b{i}", "Java") for i in range(200)] + [("odd.java", "odd", "Shell")] + [(f"f.u{i}", f"u{i}", "Rare") for i in range(40)]
+    tables = dict.fromkeys(random_rows(1), []) | {"tree_entries": [("r", "c", *row) for row in rows]}
+    h = history_of(spark, tables)
+    held = {r.blob_id for r in h.tree_entries.filter(classifier.held_out()).collect()}
+    found = {r.lang: tuple(r)[1:] for r in classifier.language_lookup_agreement(spark, h).collect()}
+    java, rare = (sum(blob in held for _, blob, lang in rows if lang == name) for name in ("Java", "Rare"))
+    assert found["Java"] == (java, java, 0) and found["Rare"] == (rare, 0, rare)
+    assert found.get("Shell") == ((1, 0, 0) if "odd" in held else None)
