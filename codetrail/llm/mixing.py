@@ -59,8 +59,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
             .withColumn("ratio", F.col("cap") / F.col("weight"))
             .withColumn("level", (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
                         / F.sum("weight").over(after))
-            .withColumn("level", F.min_by(F.when(F.col("level") <= F.col("ratio"), F.col("level")),
-                                          F.when(F.col("level") <= F.col("ratio"), F.col("ratio"))).over(everything))
+            .withColumn("place", F.row_number().over(by_cap))
+            .withColumn("level", F.min_by("level", F.when(F.col("level") <= F.col("ratio"), F.col("place"))).over(everything))
             .select("source", "source_size",
                     F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 

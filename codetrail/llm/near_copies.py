@@ -4,7 +4,9 @@ A document is its set of distinct five-word shingles.  Each hash function gives
 two signature values, the minimum and the maximum over the set, so a signature
 of 240 values costs 120 hash evaluations per shingle.  Five values make a band;
 documents that agree in a band are candidates.  At similarity 0.75 a pair
-misses all 48 bands about twice in a million.
+misses all 48 bands about twice in a million; texts of seven or eight words
+do so about 43 times, because minimum and maximum of so few shingles depend
+on each other.
 
 Candidates are joined to clusters, and inside a cluster every pair is compared
 on full sets, not on signatures.  A large cluster is cut into blocks and every

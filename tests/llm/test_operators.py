@@ -60,6 +60,14 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_longest_text_then_smallest_id_stays(spark):
+    texts = [(5, "a b"), (3, "a b"), (1, "ab"), (8, "\ta  b"), (7, "a b\n\n"), (9, "c d"), (4, "c\td"), (None, "c d"), (6, None), (2, ""), (10, " ")]
+    found = exact_copies.exact_copies(spark.createDataFrame(texts, "doc_id long, text string"))
+    keep = {**dict.fromkeys((1, 3, 5, 7, 8), 7), **dict.fromkeys((4, 9, None), 4), **dict.fromkeys((2, 6, 10), 10)}
+    assert {r.doc_id: r.keep_id for r in found.collect()} == keep
+    assert sorted(r.doc_id for r in found.filter("kept").collect()) == [4, 7, 10]
+
+
 def test_near_copies(docs):
     sets = []
     for i, t in texts(docs):
@@ -140,6 +148,24 @@ def test_mixture(docs):
     assert mixing.mixed_rows(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("sizes", [[10, 1000, 5, 700], [1, 1, 1, 5000, 20, 0], [300], [0, 0], [50, 50, 50, 50, 50, 50, 50]])
+def test_targets_share_the_excess_of_small_sources(spark, sizes):
+    """Against plain resharing: cap what is above three times its source, deal the rest out again."""
+    names = [chr(97 + i) for i in range(len(sizes) - 1)] + [None]  # null comes last
+    weights, capped = [(5, 2, 1)[i % 3] for i in range(len(sizes))], {}
+    while True:
+        free = [i for i in range(len(sizes)) if i not in capped]
+        left = sum(sizes) - sum(capped.values())
+        share = {i: left * weights[i] / sum(weights[j] for j in free) for i in free}
+        above = {i: 3 * sizes[i] for i in free if share[i] > 3 * sizes[i]}
+        if not above:
+            break
+        capped |= above
+    table = spark.createDataFrame(list(zip(names, sizes)), "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(table, (5, 2, 1), 3).collect()}
+    assert found == pytest.approx({names[i]: t for i, t in (capped | share).items()})
+
+
 def test_quality_counts(docs, spark):
     expected = []
     for i, t in texts(docs):
