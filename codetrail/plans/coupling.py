@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from codetrail.operators import navigation as nav
 from codetrail.operators.changes import path_changes, with_first_parent
+from codetrail.session import stored
 from codetrail.sources.history import History
 
 #: Changed paths of one commit that are paired within a task.
@@ -22,8 +23,9 @@ def co_changed_files(spark: SparkSession, source, group: int = GROUP) -> DataFra
     """
     h = History.of(spark, source)
     commits = with_first_parent(nav.distinct_commits(nav.main_history(h)))
-    trees = h.tree_entries.select("repository_id", F.col("commit_hash").alias("parent_hash"))
-    changes = path_changes(h, commits.join(trees, ["repository_id", "parent_hash"], "left_semi")).select("repository_id", "hash", "path")
+    trees = h.tree_entries.select("repository_id", F.col("commit_hash").alias("parent_hash")).distinct()
+    changes = stored(path_changes(h, commits.join(trees, ["repository_id", "parent_hash"], "left_semi")).select("repository_id", "hash", "path"),
+                     "changed_paths")
     totals = changes.groupBy("repository_id", "path").agg(F.count(F.lit(1)).alias("changes"))
     groups = changes.groupBy("repository_id", "hash").agg(F.ceil(F.count(F.lit(1)) / group).cast("int").alias("groups"))
     own, other = F.pmod(F.xxhash64("path"), F.col("groups")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1))

@@ -110,3 +110,9 @@ def test_bug_risk_tells_the_kinds_apart(spark, sf001):
     risk = fixes.commit_bug_risk(spark, sf001).groupBy("introduced_bug").agg(F.avg("score").alias("mean"), F.count("score").alias("n"))
     by_kind = {r.introduced_bug: r for r in risk.collect()}
     assert min(r.n for r in by_kind.values()) >= 100 and by_kind[True].mean > by_kind[False].mean + 0.1
+
+
+@pytest.mark.parametrize("query", [coupling.co_changed_files, lines.line_churn_per_month], ids=lambda q: q.__name__)
+def test_trees_are_compared_once(spark, sf001, query):
+    # the result is derived from stored changes, so no part of it compares the trees again
+    assert not any("tree_entries" in file for file in query(spark, sf001).inputFiles())
