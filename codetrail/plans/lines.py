@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from codetrail.functions.text import as_text, author_identity, mentions_fix, utc
 from codetrail.operators import navigation as nav
 from codetrail.operators.changes import line_changes, numbered_lines, path_changes, with_first_parent
+from codetrail.session import stored
 from codetrail.sources.history import History
 
 
@@ -20,8 +21,8 @@ def line_churn_per_month(spark: SparkSession, source) -> DataFrame:
     h = History.of(spark, source)
     commits = with_first_parent(nav.distinct_commits(nav.main_history(h)))
     month = F.trunc(F.to_date(utc("committer_date")), "month")
-    changes = (path_changes(h, commits)
-               .select("repository_id", "hash", *(F.coalesce(c, F.lit("")).alias(c) for c in ("old_blob_id", "new_blob_id"))))
+    changes = stored(path_changes(h, commits).select(
+        "repository_id", "hash", *(F.coalesce(c, F.lit("")).alias(c) for c in ("old_blob_id", "new_blob_id"))), "changed_contents")
     sizes = line_changes(h, changes).select("old_blob_id", "new_blob_id", F.size("gained").alias("added"), F.size("lost").alias("deleted"))
     churn = changes.join(sizes, ["old_blob_id", "new_blob_id"]).groupBy("repository_id", "hash").agg(F.sum("added").alias("added"), F.sum("deleted").alias("deleted"))
     return (commits.select("repository_id", "hash", month.alias("month")).join(churn, ["repository_id", "hash"], "left")
@@ -49,8 +50,8 @@ def line_origins(h: History) -> DataFrame:
     trees = nav.files_at(h, commits.select("repository_id", F.col("hash").alias("commit_hash"), "position", "index"))
     by_path = Window.partitionBy("repository_id", "path").orderBy("position")
     # from the newest commit on, up to the first without the path
-    versions = (trees.withColumn("seen", F.row_number().over(by_path) - 1).withColumn("newer", F.lag("blob_id").over(by_path))
-                .filter(F.col("seen") == F.col("position")))
+    versions = stored(trees.withColumn("seen", F.row_number().over(by_path) - 1).withColumn("newer", F.lag("blob_id").over(by_path))
+                      .filter(F.col("seen") == F.col("position")).select("repository_id", "path", "position", "index", "blob_id", "newer"), "versions")
     latest = versions.filter((F.col("position") == 0) & (F.col("index") == 0)).select("repository_id", "path", "blob_id")
     oldest = versions.groupBy("repository_id", "path").agg(F.max("position").alias("oldest"))
     steps = versions.filter(F.col("newer") != F.col("blob_id")).select(
