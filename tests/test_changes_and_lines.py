@@ -46,7 +46,7 @@ def test_groups_of_a_large_commit_pair_every_file_once(spark, rows):
 
 def test_floors_lose_no_similar_repository(spark, sf001):
     h = History.load(spark, sf001)
-    exact = found(clones.similar_repositories(spark, h, k=3, rare=0))  # no floors: every pair is scored
+    exact = found(clones.similar_repositories(spark, h, k=3, rare=0))  # every word by matrices
     assert exact and found(clones.similar_repositories(spark, h, k=3, rare=4)) == exact
 
 
@@ -116,3 +116,11 @@ def test_bug_risk_tells_the_kinds_apart(spark, sf001):
 def test_trees_are_compared_once(spark, sf001, query):
     # the result is derived from stored changes, so no part of it compares the trees again
     assert not any("tree_entries" in file for file in query(spark, sf001).inputFiles())
+
+
+def test_blocks_of_repositories_lose_no_similar_one(spark, rows):
+    h = history_of(spark, rows)
+    whole = clones.similar_repositories(spark, h)
+    # pairs stay within a task: no join brings repositories together
+    assert "MapGroupsInPandas" in whole._jdf.queryExecution().toString()
+    assert found(clones.similar_repositories(spark, h, block=1)) == found(whole)
