@@ -161,15 +161,14 @@ def repository_summary(spark: SparkSession, source) -> DataFrame:
                     F.count_distinct(author_identity("author_email")).alias("authors"),
                     F.max("committer_date").alias("last_commit")))
     files = nav.main_files(h, url_only=False)
-    nfiles = files.groupBy("repository_id").agg(F.count(F.lit(1)).alias("files"))
-    per_lang = (files.filter(F.col("lang").isNotNull())
-                .groupBy("repository_id", "lang").agg(F.count(F.lit(1)).alias("n")))
-    main_lang = (per_lang.groupBy("repository_id")
-                 .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("lang"))).alias("best"))
-                 .select("repository_id", F.col("best.lang").alias("main_lang")))
+    # one pass over the files gives both their number and the main language
+    per_lang = files.groupBy("repository_id", "lang").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.when(F.col("lang").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("lang"))))
+    languages = (per_lang.groupBy("repository_id").agg(F.sum("n").alias("files"), best.alias("best"))
+                 .select("repository_id", "files", F.col("best.lang").alias("main_lang")))
     zero = F.lit(0).cast("long")
     return (repos.join(refs, "repository_id", "left").join(commits, "repository_id", "left")
-            .join(nfiles, "repository_id", "left").join(main_lang, "repository_id", "left")
+            .join(languages, "repository_id", "left")
             .select("repository_id", "is_fork",
                     F.coalesce("refs", zero).alias("refs"),
                     F.coalesce("commits", zero).alias("commits"),
