@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codetrail import session
 from codetrail.operators import navigation as nav
 from codetrail.session import run_dir
 from codetrail.sources.history import History, read_snapshot
@@ -43,9 +44,9 @@ def refresh_main_files(spark: SparkSession, source, listed: DataFrame | None = N
     """
     out = out or run_dir(spark, "main_files_refresh")
     h = History.of(spark, source)
-    stored = nav.main_files(h, url_only=False) if stored is None else stored
+    stored = session.stored(nav.main_files(h, url_only=False).select(*LISTING), "main_files") if stored is None else stored
     once = lambda df: df.groupBy("repository_id", "path").agg(F.min(F.struct("blob_id", "lang")).alias("e")).select("repository_id", "path", "e.*")
-    listed = once(read_snapshot(spark, source) if listed is None else listed)
+    listed = session.stored(once(read_snapshot(spark, source) if listed is None else listed), "listed_files")
     refreshed_listing(stored, listed).write.parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
     files.select("blob_id").distinct().join(h.blobs.select("blob_id"), "blob_id", "left_anti").write.parquet(f"{out}/to_fetch")
