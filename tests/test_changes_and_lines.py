@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from codetrail.plans import clones, coupling, fixes, graph, imports, lines, releases
+from codetrail.plans import clones, coupling, fixes, graph, imports, lines, references, releases
 from codetrail.sources import listings
 from codetrail.sources.history import History
 
@@ -124,3 +124,8 @@ def test_blocks_of_repositories_lose_no_similar_one(spark, rows):
     # pairs stay within a task: no join brings repositories together
     assert "MapGroupsInPandas" in whole._jdf.queryExecution().toString()
     assert found(clones.similar_repositories(spark, h, block=1)) == found(whole)
+
+
+def test_summary_reads_the_trees_once(spark, sf001):
+    plan = references.repository_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("tree_entries.parquet") == 1
