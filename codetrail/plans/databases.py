@@ -33,14 +33,12 @@ FILE_DATABASE_TAGS_SQL = f"SELECT blob_id, {_tags_sql('content')} AS databases F
 def tagged_main_files(h: History) -> DataFrame:
     """Main files exploded to one row per database label their blob mentions.
 
-    Tags are computed once per distinct blob of the main files, then joined
-    back, so a blob shared by many trees is scanned once.
+    Each blob is searched where it is read, once however many trees share it, and
+    only its labels are joined to the files: contents are never shuffled.
     """
-    files = nav.main_files(h)
-    tags = (h.blobs.join(files.select("blob_id"), "blob_id", "left_semi")
-            .select("blob_id", as_text("content").alias("text"))
+    tags = (h.blobs.select("blob_id", as_text("content").alias("text"))
             .select("blob_id", F.explode(database_tags("text")).alias("database")))
-    return files.join(tags, "blob_id", "inner")
+    return nav.main_files(h).join(tags, "blob_id", "inner")
 
 
 TAGGED_MAIN_FILES_SQL = MAIN_FILES + f""",

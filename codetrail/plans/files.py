@@ -35,7 +35,7 @@ def last_blobs_non_forks(spark: SparkSession, source) -> DataFrame:
     latest = (h.commits.filter((F.col("reference_name") == nav.MAIN_BRANCH) & (F.col("index") == 0))
               .join(non_forks, "repository_id", "left_semi")
               .groupBy("repository_id").agg(F.min("hash").alias("commit_hash")))
-    return (nav.files_at(h, latest)
+    return (nav.files_at_latest(h, latest)
             .select("repository_id", "commit_hash", "path", "blob_id", "lang"))
 
 

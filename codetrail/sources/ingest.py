@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codetrail.session import run_dir
+from codetrail.session import distinct_rows, run_dir, stored
 from codetrail.sources.history import TABLE_NAMES, History, read_table, table_path
 
 SUMMARY_SCHEMA = T.StructType([
@@ -21,7 +21,7 @@ SUMMARY_SCHEMA = T.StructType([
 
 def _ingest_table(spark: SparkSession, df: DataFrame, name: str, out: str) -> tuple[str, int, int, int]:
     target = table_path(out, name)
-    df.distinct().write.mode("overwrite").parquet(target)
+    distinct_rows(df).write.mode("overwrite").parquet(target)
     rows_read = df.count()
     rows_written = spark.read.parquet(target).count()
     return name, rows_read, rows_written, rows_read - rows_written
@@ -59,27 +59,46 @@ CHECK_SCHEMA = T.StructType([
 ])
 
 
+def _rows_without(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct ``rows`` whose ``key`` is null or not in ``known``."""
+    unknown = stored(rows.select(*key).distinct().join(known.select(*key), key, "left_anti"), "unknown_keys")
+    same = [rows[c].eqNullSafe(unknown[c]) for c in key]
+    return rows.join(unknown, same, "left_semi").distinct()
+
+
+def _outside_parent(nodes: DataFrame) -> DataFrame:
+    """Nodes that name a parent, but no node at that place encloses them.
+
+    Places are compared, each with the farthest end of a node there and the
+    range of its children; only nodes below a place that fails are looked at.
+    """
+    as_node = F.struct(F.col("pre").alias("at"), F.col("last").alias("end"), F.lit(None).cast("int").alias("child"))
+    as_child = F.struct(F.col("parent").alias("at"), F.lit(None).cast("int").alias("end"), F.col("pre").alias("child"))
+    places = (nodes.select("blob_id", F.explode(F.array(as_node, as_child)).alias("p")).select("blob_id", "p.*").filter("at is not null")
+              .groupBy("blob_id", "at").agg(F.max("end").alias("end"), F.min("child").alias("low"), F.max("child").alias("high")))
+    failing = stored(places.filter("high is not null and (end is null or low < at or high > end)")
+                     .select(F.col("blob_id").alias("of_blob"), "at", "end"), "failing_places")
+    children = nodes.filter("parent is not null")
+    placed = children.filter("blob_id is not null and pre is not null")
+    below = (F.col("blob_id") == F.col("of_blob")) & (F.col("parent") == F.col("at"))
+    outside = F.col("end").isNull() | (F.col("pre") < F.col("at")) | (F.col("pre") > F.col("end"))
+    return placed.join(failing, below & outside, "left_semi").unionByName(children.filter("blob_id is null or pre is null"))
+
+
 def integrity_checks(h: History) -> dict[str, DataFrame]:
     """Offending rows per check, each row once.
 
-    Every check but the two group checks is a row filter (an anti join or a
-    predicate), so exact repeats are reduced after filtering, on the few
-    offending rows, instead of deduplicating whole tables first.
+    Offending keys are found first, from distinct keys alone, and stored.  They
+    are few in a sound history, so whole rows are only filtered, not shuffled;
+    exact repeats are reduced after that, on the offending rows.
     """
     commit_keys = h.commits.select(*COMMIT_KEY)
 
-    parent = h.nodes.select(F.col("blob_id").alias("__pblob"), F.col("pre").alias("__ppre"),
-                            F.col("last").alias("__plast"))
-    with_parent = h.nodes.filter(F.col("parent").isNotNull())
-    orphans = with_parent.join(
-        parent, (F.col("blob_id") == F.col("__pblob")) & (F.col("parent") == F.col("__ppre"))
-        & (F.col("pre") >= F.col("__ppre")) & (F.col("pre") <= F.col("__plast")), "left_anti")
-    bad_interval = h.nodes.filter(F.col("last") < F.col("pre")).unionByName(orphans).distinct()
-
     # a key has several distinct rows exactly when its smallest and largest
-    # rows differ: one map-side combined aggregation, no full deduplication
+    # rows differ; only keys that occur more than once can
     row = F.struct(*[c for c in h.commits.columns])
-    conflict_keys = (h.commits.groupBy(*COMMIT_KEY)
+    repeated_keys = stored(h.commits.groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*COMMIT_KEY), "repeated_keys")
+    conflict_keys = (h.commits.join(repeated_keys, COMMIT_KEY, "left_semi").groupBy(*COMMIT_KEY)
                      .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
                      .filter(F.col("__lo") != F.col("__hi"))
                      .select(*COMMIT_KEY))
@@ -95,13 +114,11 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
             ["repository_id", "name", "hash"], "left_anti").distinct(),
         "ref_unknown_repository": h.refs.join(h.repositories.select("repository_id"),
                                               "repository_id", "left_anti").distinct(),
-        "entry_unknown_commit": h.tree_entries.join(
-            commit_keys.select("repository_id", F.col("hash").alias("commit_hash")),
-            ["repository_id", "commit_hash"], "left_anti").distinct(),
-        "entry_unknown_blob": h.tree_entries.join(h.blobs.select("blob_id"), "blob_id",
-                                                  "left_anti").distinct(),
-        "node_unknown_blob": h.nodes.join(h.blobs.select("blob_id"), "blob_id", "left_anti").distinct(),
-        "node_bad_interval": bad_interval,
+        "entry_unknown_commit": _rows_without(
+            h.tree_entries, commit_keys.select("repository_id", F.col("hash").alias("commit_hash")), ["repository_id", "commit_hash"]),
+        "entry_unknown_blob": _rows_without(h.tree_entries, h.blobs, ["blob_id"]),
+        "node_unknown_blob": _rows_without(h.nodes, h.blobs, ["blob_id"]),
+        "node_bad_interval": h.nodes.filter("last < pre").unionByName(_outside_parent(h.nodes)).distinct(),
         "commit_conflict": h.commits.join(conflict_keys, COMMIT_KEY, "left_semi").distinct(),
         "index_gap": index_gaps,
     }

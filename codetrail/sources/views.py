@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codetrail.operators import navigation as nav
 from codetrail.plans.sql_parts import MAIN_FILES
-from codetrail.session import run_dir
+from codetrail.session import distinct_rows, run_dir
 from codetrail.sources.history import History
 
 FILE_COLUMNS = ["repository_id", "commit_hash", "path", "blob_id", "lang", "content"]
@@ -36,7 +36,7 @@ def file_view(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Every file of every commit with its content (null when the blob is
     missing or unreadable); written partitioned by language."""
     h = History.of(spark, source)
-    files = nav.with_content(h.tree_entries.distinct(), h)
+    files = nav.with_content(distinct_rows(h.tree_entries), h)
     return write_by_language(spark, files, out or run_dir(spark, "file_view"))
 
 
