@@ -98,7 +98,7 @@ def test_repeated_passages(docs):
     assert rows(repeated_passages.without_repeats(docs), "doc_id", "n_words", "n_removed", "kept_sha256") == sorted(expected, key=str)
 
 
-def test_repeated_bytes(docs):
+def assert_repeated_bytes_go(docs):
     data = [(i, t.encode()) for i, t in texts(docs)]
     counts = Counter(t[k:k + 400] for _, t in data for k in range(len(t) - 399))
     expected = []
@@ -112,6 +112,22 @@ def test_repeated_bytes(docs):
     assert rows(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == sorted(expected, key=str)
 
 
+def test_repeated_bytes(docs):
+    assert_repeated_bytes_go(docs)
+
+
+def test_text_that_stands_everywhere_is_not_sorted_in_one_group(spark, monkeypatch):
+    # made-up texts: one notice between beginnings and ends of which some are shared
+    rng, widths, split = random.Random(5), [], repeated_bytes.split_stretches
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    notice, before, after = letters(410), [letters(300) for _ in range(4)], [letters(300) for _ in range(4)]
+    made_up = [letters(200) + rng.choice(before)[-rng.randrange(1, 300):] + notice + rng.choice(after)[:rng.randrange(1, 300)] + letters(200) for _ in range(60)]
+    monkeypatch.setattr(repeated_bytes, "GROUP", 2)
+    monkeypatch.setattr(repeated_bytes, "split_stretches", lambda stretches, width: widths.append(width) or split(stretches, width))
+    assert_repeated_bytes_go(spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string"))
+    assert widths == [48, 8, 1]
+
+
 def test_word_tokens(docs):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     library = word_bpe.load_tokenizer(path)
