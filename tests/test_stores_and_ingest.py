@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from codetrail import schema as S
-from codetrail.plans import languages, query_set, references
+from codetrail.operators import navigation as nav
+from codetrail.plans import databases, languages, licenses, query_set, references, reports
+from codetrail.session import distinct_rows
 from codetrail.sources import ingest, stores
 from codetrail.sources.history import TABLE_NAMES, History, SchemaMismatch
 
@@ -131,3 +133,36 @@ def test_query_set_rows_equal_each_query(spark, data_root, scratch):
     h = History.load(spark, folder)
     for name, fn in query_set.QUERY_SET:
         assert summary[name] == fn(spark, h).count(), name
+
+
+def joined_columns(df):
+    """Names of the columns that enter a join somewhere in the plan."""
+    names, todo = set(), [df._jdf.queryExecution().optimizedPlan()]
+    while todo:
+        node = todo.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            names |= {name.split("#")[0] for child in children for name in child.output().mkString(" ").split()}
+        todo += children
+    return names
+
+
+@pytest.mark.parametrize("query", [databases.databases_per_project, licenses.most_used_licenses])
+def test_contents_are_labelled_before_they_are_joined(spark, sf0001, query):
+    names = joined_columns(query(spark, sf0001))
+    assert "blob_id" in names and "content" not in names
+
+
+def test_entries_of_older_commits_are_left_out_where_they_are_read(spark, sf0001, monkeypatch):
+    h = History.load(spark, sf0001)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        files = nav.main_files(h)
+        assert "BroadcastHashJoin" in files._jdf.queryExecution().executedPlan().toString()
+        found = sorted(files.collect(), key=str)
+        monkeypatch.setattr(nav, "MOST_SENT", 0)
+        assert found and sorted(nav.main_files(h).collect(), key=str) == found
+    finally:
+        spark.conf.set(limit, before)
