@@ -148,7 +148,7 @@ def joined_columns(df):
 
 
 @pytest.mark.parametrize("query", [databases.databases_per_project, licenses.most_used_licenses, databases.projects_per_database,
-                                   databases.database_use_by_language])
+                                   databases.database_use_by_language, reports.database_use_by_language_wide])
 def test_contents_are_labelled_before_they_are_joined(spark, sf0001, query):
     names = joined_columns(query(spark, sf0001))
     assert "blob_id" in names and "content" not in names
