@@ -167,3 +167,10 @@ def test_entries_of_older_commits_are_left_out_where_they_are_read(spark, sf0001
         assert found and sorted(nav.main_files(h).collect(), key=str) == found
     finally:
         spark.conf.set(limit, before)
+
+
+def test_sound_rows_are_not_joined_with_other_tables(spark, sf0001):
+    checks = ingest.integrity_checks(History.load(spark, sf0001))
+    for name, table, other in (("entry_unknown_blob", "tree_entries", "blobs"), ("entry_unknown_commit", "tree_entries", "commits"), ("node_unknown_blob", "nodes", "blobs")):
+        files = " ".join(checks[name].inputFiles())
+        assert f"{table}.parquet" in files and f"{other}.parquet" not in files
