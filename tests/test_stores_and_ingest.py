@@ -174,3 +174,9 @@ def test_sound_rows_are_not_joined_with_other_tables(spark, sf0001):
     for name, table, other in (("entry_unknown_blob", "tree_entries", "blobs"), ("entry_unknown_commit", "tree_entries", "commits"), ("node_unknown_blob", "nodes", "blobs")):
         files = " ".join(checks[name].inputFiles())
         assert f"{table}.parquet" in files and f"{other}.parquet" not in files
+
+
+def test_only_rows_that_repeat_are_compared(spark):
+    once = spark.createDataFrame([(1, "a", None), (1, "a", ["x"]), (None, None, None), (2, "a", ["x"])], "n int, text string, list array<string>")
+    assert "Aggregate" not in distinct_rows(once)._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(distinct_rows(once.union(once).union(once.limit(1))).collect(), key=str) == sorted(once.collect(), key=str)
