@@ -129,3 +129,14 @@ def test_blocks_of_repositories_lose_no_similar_one(spark, rows):
 def test_summary_reads_the_trees_once(spark, sf001):
     plan = references.repository_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("tree_entries.parquet") == 1
+
+
+def test_clones_read_the_nodes_no_more_than_needed(spark, sf001):
+    # the result is derived from stored shapes, so no part of it builds the trees again
+    assert not any("nodes" in file for file in clones.cloned_methods(spark, sf001).inputFiles())
+
+
+def test_fingerprints_do_not_depend_on_chunks(spark, sf001):
+    nodes = spark.read.parquet(f"{sf001}/nodes.parquet").filter("blob_id < '2'")
+    whole = found(clones.method_fingerprints(nodes))
+    assert whole and found(clones.method_fingerprints(nodes.unionByName(nodes), chunk=5)) == whole
