@@ -1,10 +1,13 @@
 """Changes, lines and structure on random made-up histories, against plain Python."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from codetrail.functions.text import packed, unpacked
+from codetrail.operators.changes import path_changes, with_first_parent
 from codetrail.plans import clones, coupling, fixes, graph, imports, lines, references, releases
 from codetrail.sources import listings
 from codetrail.sources.history import History
@@ -140,3 +143,16 @@ def test_fingerprints_do_not_depend_on_chunks(spark, sf001):
     nodes = spark.read.parquet(f"{sf001}/nodes.parquet").filter("blob_id < '2'")
     whole = found(clones.method_fingerprints(nodes))
     assert whole and found(clones.method_fingerprints(nodes.unionByName(nodes), chunk=5)) == whole
+
+
+def test_packed_ids_are_short_and_restored(spark):
+    texts = ["0123456789abcdef" * 2, "ABCD", "abc", "", "c1", "grün", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "id string").select("id", packed("id").alias("p"))
+    assert [tuple(r) for r in rows.select("id", unpacked(F.col("p"))).collect()] == [(t, t) for t in texts]
+    assert len(rows.first()["p"]) == 17
+
+
+def test_compared_trees_are_not_dealt_by_path(spark, sf001):
+    h = History.of(spark, sf001)
+    plan = path_changes(h, with_first_parent(h.commits))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" in plan and not re.search(r"hashpartitioning\([^)]*path", plan)
