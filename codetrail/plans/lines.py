@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codetrail.functions.text import as_text, author_identity, mentions_fix, utc
+from codetrail.functions.text import as_text, author_identity, mentions_fix, packed, unpacked, utc
 from codetrail.operators import navigation as nav
 from codetrail.operators.changes import line_changes, numbered_lines, path_changes, with_first_parent
 from codetrail.session import stored
@@ -39,7 +39,7 @@ def main_positions(h: History) -> DataFrame:
 def line_origins(h: History) -> DataFrame:
     """Lines of the latest main files by the commit that brought them in.
 
-    One row per line with repository_id, path and position: going back from the
+    Rows with repository_id, path, position and lines, their number: going back from the
     newest commit, the last one before a commit whose file at that path is
     missing or lacks a line of this text.  Lines of white space don't count.
 
@@ -47,11 +47,15 @@ def line_origins(h: History) -> DataFrame:
     one version and not in the next older one has its first gap there.
     """
     commits = main_positions(h)
-    trees = nav.files_at(h, commits.select("repository_id", F.col("hash").alias("commit_hash"), "position", "index"))
+    # repeated entries meet where the window needs them, so they are moved once
+    entries = h.tree_entries.select("repository_id", packed("commit_hash").alias("hash"), "path", packed("blob_id").alias("blob_id"), "lang")
+    trees = (entries.join(commits.select("repository_id", packed("hash").alias("hash"), "position", "index"), ["repository_id", "hash"])
+             .drop("hash").repartition("repository_id", "path").distinct())
     by_path = Window.partitionBy("repository_id", "path").orderBy("position")
     # from the newest commit on, up to the first without the path
     versions = stored(trees.withColumn("seen", F.row_number().over(by_path) - 1).withColumn("newer", F.lag("blob_id").over(by_path))
-                      .filter(F.col("seen") == F.col("position")).select("repository_id", "path", "position", "index", "blob_id", "newer"), "versions")
+                      .filter(F.col("seen") == F.col("position"))
+                      .select("repository_id", "path", "position", "index", *(unpacked(F.col(c)).alias(c) for c in ("blob_id", "newer"))), "versions")
     latest = versions.filter((F.col("position") == 0) & (F.col("index") == 0)).select("repository_id", "path", "blob_id")
     oldest = versions.groupBy("repository_id", "path").agg(F.max("position").alias("oldest"))
     steps = versions.filter(F.col("newer") != F.col("blob_id")).select(
@@ -59,12 +63,15 @@ def line_origins(h: History) -> DataFrame:
     split = lambda line: (F.regexp_extract(line, r"^\d+", 0), F.expr("substring(line, instr(line, ' ') + 1)"))
     copy, text = split("line")
     gaps = (steps.join(line_changes(h, steps), ["old_blob_id", "new_blob_id"])
-            .select("repository_id", "path", "position", F.explode("gained").alias("line")).filter(copy == "1")
-            .groupBy("repository_id", "path", text.alias("text")).agg(F.min("position").alias("gap")))
-    lines = (latest.join(numbered_lines(h, latest), "blob_id").select("repository_id", "path", F.explode("lines").alias("line"))
-             .select("repository_id", "path", text.alias("text")).filter(F.col("text").rlike(r"\S")))
-    return (lines.join(gaps, ["repository_id", "path", "text"], "left").join(oldest, ["repository_id", "path"])
-            .select("repository_id", "path", F.coalesce(F.col("gap") - 1, "oldest").alias("position")))
+            .select("repository_id", "path", F.col("position").alias("gap"), F.explode("gained").alias("line")).filter(copy == "1")
+            .select("repository_id", "path", text.alias("text"), "gap"))
+    lines = (latest.join(oldest, ["repository_id", "path"]).join(numbered_lines(h, latest), "blob_id")
+             .select("repository_id", "path", "oldest", F.explode("lines").alias("line"))
+             .select("repository_id", "path", text.alias("text"), "oldest", F.lit(1).alias("n")).filter(F.col("text").rlike(r"\S")))
+    # a file's lines stay together, so its name is hardly moved with each of them
+    return (lines.unionByName(gaps, allowMissingColumns=True).repartition("repository_id", "path").groupBy("repository_id", "path", "text")
+            .agg(F.sum("n").alias("lines"), (F.coalesce(F.min("gap") - 1, F.max("oldest"))).alias("position")).filter("lines > 0")
+            .select("repository_id", "path", "position", "lines"))
 
 
 def line_ownership_per_project(spark: SparkSession, source) -> DataFrame:
@@ -72,7 +79,7 @@ def line_ownership_per_project(spark: SparkSession, source) -> DataFrame:
     share of the repository's lines."""
     h = History.of(spark, source)
     owners = main_positions(h).select("repository_id", "position", author_identity("author_email").alias("author"))
-    lines = (line_origins(h).groupBy("repository_id", "position").agg(F.count(F.lit(1)).alias("n"))
+    lines = (line_origins(h).groupBy("repository_id", "position").agg(F.sum("lines").alias("n"))
              .join(owners, ["repository_id", "position"]).groupBy("repository_id", "author").agg(F.sum("n").alias("lines")))
     return lines.withColumn("share", F.col("lines") / F.sum("lines").over(Window.partitionBy("repository_id")))
 
