@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from codetrail.operators import navigation as nav
+from codetrail.operators.scan import DEFAULT_CHUNK
 from codetrail.session import distinct_rows, run_dir, stored
 from codetrail.sources.history import TABLE_NAMES, History, read_table, table_path
 
@@ -71,11 +73,18 @@ def _outside_parent(nodes: DataFrame) -> DataFrame:
 
     Places are compared, each with the farthest end of a node there and the
     range of its children; only nodes below a place that fails are looked at.
+    Each node moves once, to the block of its own place, and again only if its
+    parent's place is in another block.  The nodes of a blob stay side by side.
     """
+    def block(place: str) -> Column:
+        return F.floor(F.col(place) / F.lit(DEFAULT_CHUNK))
+
+    dealt = (nodes.select("blob_id", "pre", "last", "parent", F.explode(F.array_distinct(F.array(block("pre"), block("parent")))).alias("block"))
+             .repartition("blob_id", "block"))
     as_node = F.struct(F.col("pre").alias("at"), F.col("last").alias("end"), F.lit(None).cast("int").alias("child"))
     as_child = F.struct(F.col("parent").alias("at"), F.lit(None).cast("int").alias("end"), F.col("pre").alias("child"))
-    places = (nodes.select("blob_id", F.explode(F.array(as_node, as_child)).alias("p")).select("blob_id", "p.*").filter("at is not null")
-              .groupBy("blob_id", "at").agg(F.max("end").alias("end"), F.min("child").alias("low"), F.max("child").alias("high")))
+    places = (dealt.select("blob_id", "block", F.explode(F.array(as_node, as_child)).alias("p")).select("blob_id", "block", "p.*")
+              .filter(block("at") == F.col("block")).groupBy("blob_id", "block", "at").agg(F.max("end").alias("end"), F.min("child").alias("low"), F.max("child").alias("high")))
     failing = stored(places.filter("high is not null and (end is null or low < at or high > end)")
                      .select(F.col("blob_id").alias("of_blob"), "at", "end"), "failing_places")
     children = nodes.filter("parent is not null")
@@ -98,10 +107,12 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
     # rows differ; only keys that occur more than once can
     row = F.struct(*[c for c in h.commits.columns])
     repeated_keys = stored(h.commits.groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*COMMIT_KEY), "repeated_keys")
-    conflict_keys = (h.commits.join(repeated_keys, COMMIT_KEY, "left_semi").groupBy(*COMMIT_KEY)
-                     .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
-                     .filter(F.col("__lo") != F.col("__hi"))
-                     .select(*COMMIT_KEY))
+    repeated = nav.likely_among(h.commits, repeated_keys, COMMIT_KEY)
+    conflict_keys = stored(repeated.join(repeated_keys, COMMIT_KEY, "left_semi").groupBy(*COMMIT_KEY)
+                           .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
+                           .filter(F.col("__lo") != F.col("__hi"))
+                           .select(*COMMIT_KEY), "conflict_keys")
+    tips = h.refs.withColumnRenamed("name", "reference_name")
     index_gaps = (h.commits.select("repository_id", "reference_name", "index").distinct()
                   .groupBy("repository_id", "reference_name")
                   .agg(F.count(F.lit(1)).alias("distinct_indexes"),
@@ -110,7 +121,7 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
                           | (F.col("max_index") != F.col("distinct_indexes") - 1)))
     return {
         "ref_without_commit": h.refs.join(
-            commit_keys.withColumnRenamed("reference_name", "name"),
+            nav.likely_among(commit_keys, tips, COMMIT_KEY).withColumnRenamed("reference_name", "name"),
             ["repository_id", "name", "hash"], "left_anti").distinct(),
         "ref_unknown_repository": h.refs.join(h.repositories.select("repository_id"),
                                               "repository_id", "left_anti").distinct(),
@@ -119,7 +130,7 @@ def integrity_checks(h: History) -> dict[str, DataFrame]:
         "entry_unknown_blob": _rows_without(h.tree_entries, h.blobs, ["blob_id"]),
         "node_unknown_blob": _rows_without(h.nodes, h.blobs, ["blob_id"]),
         "node_bad_interval": h.nodes.filter("last < pre").unionByName(_outside_parent(h.nodes)).distinct(),
-        "commit_conflict": h.commits.join(conflict_keys, COMMIT_KEY, "left_semi").distinct(),
+        "commit_conflict": repeated.join(conflict_keys, COMMIT_KEY, "left_semi").distinct(),
         "index_gap": index_gaps,
     }
 

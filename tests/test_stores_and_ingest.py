@@ -180,3 +180,24 @@ def test_only_rows_that_repeat_are_compared(spark):
     once = spark.createDataFrame([(1, "a", None), (1, "a", ["x"]), (None, None, None), (2, "a", ["x"])], "n int, text string, list array<string>")
     assert "Aggregate" not in distinct_rows(once)._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(distinct_rows(once.union(once).union(once.limit(1))).collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_sound_commits_and_nodes_are_moved_no_more_than_needed(spark, sf0001):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        checks = ingest.integrity_checks(History.load(spark, sf0001))
+        for name in ("commit_conflict", "ref_without_commit"):
+            # commits that can't matter are left out where they are read
+            assert "BroadcastHashJoin" in checks[name]._jdf.queryExecution().executedPlan().toString(), name
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_parents_in_other_blocks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "DEFAULT_CHUNK", 4)
+    nodes = [("a", 0, 20, None), ("a", 3, 9, 0), ("a", 9, 9, 3), ("a", 10, 10, 3), ("a", 11, 11, 2), ("b", 5, 5, 0), ("b", None, 3, 0), (None, 1, 1, 0)]
+    rows = spark.createDataFrame(nodes, "blob_id string, pre int, last int, parent int")
+    # outside its parent, without a node at the parent's place (twice), without a place, without a blob
+    assert {tuple(r) for r in ingest._outside_parent(rows).collect()} == set(nodes[3:])
