@@ -18,9 +18,10 @@ def write_by_language(spark: SparkSession, files: DataFrame, out: str) -> DataFr
     # sorting each task's rows by language lets a task write its language
     # folders one after another instead of keeping one open file per language
     files = files.select(*FILE_COLUMNS)
-    # a view is replaced as a whole: a language that is gone leaves no folder behind
+    # a view is replaced as a whole: a language that is gone leaves no folder behind;
+    # most of it are hexadecimal ids, which zstd halves and the usual codec leaves as they are
     (files.sortWithinPartitions("lang").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("lang").parquet(out))
+     .option("partitionOverwriteMode", "static").option("compression", "zstd").partitionBy("lang").parquet(out))
     return spark.read.schema(files.schema).parquet(out).select(*FILE_COLUMNS)
 
 

@@ -1,5 +1,8 @@
 """Ingest, integrity checks, merges and the resumable query set."""
 
+import hashlib
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from codetrail import schema as S
 from codetrail.operators import navigation as nav
 from codetrail.plans import databases, languages, licenses, query_set, references, reports
 from codetrail.session import distinct_rows
-from codetrail.sources import ingest, stores
+from codetrail.sources import ingest, stores, views
 from codetrail.sources.history import TABLE_NAMES, History, SchemaMismatch
 
 from history_fixture import fixture_history, write_history
@@ -201,3 +204,11 @@ def test_parents_in_other_blocks_are_found(spark, monkeypatch):
     rows = spark.createDataFrame(nodes, "blob_id string, pre int, last int, parent int")
     # outside its parent, without a node at the parent's place (twice), without a place, without a blob
     assert {tuple(r) for r in ingest._outside_parent(rows).collect()} == set(nodes[3:])
+
+
+def test_file_view_halves_its_ids(spark, scratch):
+    ids = [hashlib.sha1(str(n).encode()).hexdigest() for n in range(20_000)]
+    entries = spark.createDataFrame([("r", commit, "f", "b", "C") for commit in ids], S.TREE_ENTRIES).coalesce(1)
+    h = fixture_history(spark).replace(tree_entries=entries)
+    assert sorted(r.commit_hash for r in views.file_view(spark, h, f"{scratch}/view").collect()) == sorted(ids)
+    assert sum(p.stat().st_size for p in Path(scratch, "view").rglob("*.parquet")) < 30 * len(ids)
