@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codetrail.functions.text import packed
 from codetrail.operators import navigation as nav
 from codetrail.plans.sql_parts import MAIN_HISTORY
 from codetrail.sources.history import History
@@ -15,7 +16,8 @@ def blobs_per_commit(spark: SparkSession, source) -> DataFrame:
     h = History.of(spark, source)
     keys = (nav.main_history(h, url_only=False)
             .select("repository_id", F.col("hash").alias("commit_hash")))
-    entries = h.tree_entries.join(keys, ["repository_id", "commit_hash"], "left_semi")
+    entries = (h.tree_entries.select("repository_id", "commit_hash", packed("blob_id").alias("blob_id"))
+               .join(keys, ["repository_id", "commit_hash"], "left_semi"))
     return (entries.groupBy("repository_id", "commit_hash")
             .agg(F.count_distinct("blob_id").alias("blob_amount")))
 

@@ -34,9 +34,9 @@ FILE_LICENSES_SQL = f"SELECT blob_id, {_license_case('content')} AS license FROM
 def license_files(h: History, files: DataFrame) -> DataFrame:
     """License files among ``files`` with the label of their blob (missing blob = null content).
 
-    Blobs are labelled where they are read; only labels are joined, not contents.
+    Blobs are labelled where they are read; only known labels are joined, not contents.
     """
-    labels = h.blobs.select("blob_id", license_label("content").alias("license"))
+    labels = h.blobs.select("blob_id", license_label("content").alias("license")).filter(F.col("license") != UNKNOWN_LICENSE)
     return (files.filter(is_license_path("path")).join(labels, "blob_id", "left")
             .withColumn("license", F.coalesce("license", F.lit(UNKNOWN_LICENSE))))
 

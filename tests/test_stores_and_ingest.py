@@ -1,6 +1,7 @@
 """Ingest, integrity checks, merges and the resumable query set."""
 
 import hashlib
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from codetrail import schema as S
 from codetrail.operators import navigation as nav
-from codetrail.plans import databases, languages, licenses, query_set, references, reports
+from codetrail.plans import databases, files, languages, licenses, query_set, references, reports
 from codetrail.session import distinct_rows
 from codetrail.sources import ingest, stores, views
 from codetrail.sources.history import TABLE_NAMES, History, SchemaMismatch
@@ -212,3 +213,14 @@ def test_file_view_halves_its_ids(spark, scratch):
     h = fixture_history(spark).replace(tree_entries=entries)
     assert sorted(r.commit_hash for r in views.file_view(spark, h, f"{scratch}/view").collect()) == sorted(ids)
     assert sum(p.stat().st_size for p in Path(scratch, "view").rglob("*.parquet")) < 30 * len(ids)
+
+
+def test_unknown_licenses_are_not_joined(spark, sf0001):
+    plan = licenses.license_files(h := History.load(spark, sf0001), nav.main_files(h))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter .*CASE WHEN", plan)
+
+
+def test_trees_are_counted_by_short_ids(spark):
+    h = fixture_history(spark)
+    plan = files.blobs_per_commit(spark, h)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in plan.split("Join LeftSemi")[1]
