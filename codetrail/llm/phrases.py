@@ -24,14 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from codetrail.llm.bits import bit_table, member
 from codetrail.llm.texts import mixed, read_corpus, recoded, slices, utf8_rows, written
 
 LONGEST = 5
 #: Part of the texts that proposes phrases, and how often one must occur there: 2 of the 5 times
 #: that a phrase with 100 occurrences has on average.
 SAMPLE, SAMPLE_TIMES = 0.05, 2
-#: Bits for each proposed phrase, and at most 2**30 of them (128 MB to broadcast).
-BITS_EACH, MOST_BITS = 16, 30
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,14 +60,6 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarra
     return words.dictionary, words.indices.to_numpy(zero_copy_only=False).astype(np.int64), text, left
 
 
-def _member(table: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
-    if table is None:
-        return np.ones(len(codes), bool)
-    mask = np.uint64(len(table) * 8 - 1)
-    cells = [(codes & mask).astype(np.int64), (codes >> np.uint64(32) & mask).astype(np.int64)]
-    return np.logical_and(*(table[c >> 3] >> (c & 7).astype(np.uint8) & 1 for c in cells)).astype(bool)
-
-
 class _Places:
     """Codes of the phrases that start at every word of some texts, growing by a word at a time."""
 
@@ -101,7 +92,7 @@ def _border(proposed: Broadcast | None):
             for n in range(1, LONGEST + 1):
                 at = places.longer(parts, n)
                 found.append(places.codes[at])
-                parts = places.marks(at, _member(proposed and proposed.value, found[-1]))
+                parts = places.marks(at, member(proposed and proposed.value, found[-1]))
             codes, times = np.unique(np.concatenate(found), return_counts=True)
             yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(times)], names=["code", "times"])
     return run
@@ -137,8 +128,8 @@ def _in_words(proposed: Broadcast, frequent: Broadcast):
             for n in range(1, LONGEST + 1):
                 at = places.longer(good, n)
                 before = counted[at] & counted[at + 1] if n > 1 else np.ones(len(at), bool)
-                go_on = ~before | _member(frequent.value, places.codes[at])
-                counted = places.marks(at, before & _member(proposed.value, places.codes[at]))
+                go_on = ~before | member(frequent.value, places.codes[at])
+                counted = places.marks(at, before & member(proposed.value, places.codes[at]))
                 good, at = places.marks(at, go_on), at[go_on]
                 # numbers for the phrases of this batch, from those of their beginnings
                 _, one, gram[at], times = np.unique(gram[at] * len(words) + word[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
@@ -149,19 +140,6 @@ def _in_words(proposed: Broadcast, frequent: Broadcast):
     return lambda batches: _summed(phrases(batches))
 
 
-def _bits(codes: DataFrame) -> Broadcast:
-    """A table with two bits set for every code."""
-    bits = min(MOST_BITS, max(20, (BITS_EACH * codes.count()).bit_length()))
-    mask = F.lit((1 << bits) - 1)
-    cell = F.explode(F.array(F.col("code").bitwiseAND(mask) + 1, F.shiftrightunsigned("code", 32).bitwiseAND(mask) + 1))
-    parts = (codes.select(cell.alias("cell")).groupBy(F.bitmap_bucket_number("cell").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")))
-    table = np.zeros((1 << bits) // 8, np.uint8)
-    for part, found in parts.toLocalIterator():
-        table[(part - 1) * 4096:part * 4096] = np.frombuffer(found, np.uint8)
-    return codes.sparkSession.sparkContext.broadcast(table)
-
-
 def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text", lang_col: str = "lang", sample: float = SAMPLE) -> DataFrame:
     """Phrases of one to five words with at least ``least`` occurrences in texts of one language.
 
@@ -173,8 +151,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_col: str = "text",
     docs = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     seem = lambda rows, proposed, times: written(rows.mapInArrow(_border(proposed), "code long, times long").groupBy("code")
                                                  .agg(F.sum("times").alias("times")).filter(F.col("times") >= times).select("code"), "phrase_codes")
-    proposed = _bits(seem(docs.sample(sample, 1), None, SAMPLE_TIMES))
-    frequent = _bits(seem(docs, proposed, least))
+    proposed = bit_table(seem(docs.sample(sample, 1), None, SAMPLE_TIMES))
+    frequent = bit_table(seem(docs, proposed, least))
     return written(docs.mapInArrow(_in_words(proposed, frequent), "lang string, phrase string, words int, times long")
                    .groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.sum("times").alias("times"))
                    .filter(F.col("times") >= least), "phrases")

@@ -128,6 +128,18 @@ def test_text_that_stands_everywhere_is_not_sorted_in_one_group(spark, monkeypat
     assert widths == [48, 8, 1]
 
 
+def test_contents_move_only_to_be_compared(spark, monkeypatch):
+    # made-up texts: copies of one, and two others that share a part
+    rng, tables, written = random.Random(6), {}, repeated_bytes.written
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    copied, part = letters(3000), letters(500)
+    made_up = [copied, copied, copied, letters(600) + part + letters(600), letters(600) + part + letters(600)]
+    monkeypatch.setattr(repeated_bytes, "written", lambda df, job: tables.setdefault(job, written(df, job)))
+    assert_repeated_bytes_go(spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string"))
+    moved = [row.content.decode() for job, table in tables.items() if job != "stretches" and "content" in table.columns for row in table.collect()]
+    assert moved and not any(content in copied for content in moved)
+
+
 def test_word_tokens(docs):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     library = word_bpe.load_tokenizer(path)
