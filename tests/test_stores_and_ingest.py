@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from codetrail import schema as S
+from codetrail import session
 from codetrail.operators import navigation as nav
 from codetrail.plans import databases, files, languages, licenses, query_set, references, reports
 from codetrail.session import distinct_rows
@@ -186,6 +187,16 @@ def test_only_rows_that_repeat_are_compared(spark):
     assert sorted(distinct_rows(once.union(once).union(once.limit(1))).collect(), key=str) == sorted(once.collect(), key=str)
 
 
+def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    counted, stored = [], session.stored
+    monkeypatch.setattr(session, "MOST_COUNTED", 10)
+    monkeypatch.setattr(session, "stored", lambda df, job: counted.append(df.rdd.getNumPartitions()) or stored(df, job))
+    for n in (30, 300):
+        rows = spark.range(n).selectExpr("id div 2 as a", "if(id < 9, null, 'x') as b")
+        assert sorted(distinct_rows(rows).collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+    assert counted == [4, 31]
+
+
 def test_sound_commits_and_nodes_are_moved_no_more_than_needed(spark, sf0001):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
